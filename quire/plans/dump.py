@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import documents as D
 from quire.operators import postings as P
+from quire.operators import timestamps as TS
 from quire.operators.stemming import stem_tokens as stem_vocabulary
 from quire.plans.common import analysed_dump, spread
 from quire.plans.sql_text import fragment, with_ctes
@@ -198,6 +199,12 @@ def doc_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1
     )
 
 
+def format_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's epoch-millisecond touch time as UTC ISO 8601 text."""
+    rows = dump_records(spark, tables_dir).select("record_id", "touched_ms")
+    return TS.format_timestamps(rows, "touched_ms")
+
+
 def dump_stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The short stop list of the tables."""
     return stop_list(spark, tables_dir, "short")
@@ -327,3 +334,14 @@ CORPUS_STATS_BY_FILE_SQL = _dump_sql(f"SELECT dump_file, {_STATS} FROM lengths G
 DISTINCT_TERMS_SQL = _dump_sql("SELECT count(DISTINCT term)::DOUBLE AS n_terms FROM tf")
 
 SORTED_LENGTHS_SQL = _dump_sql("SELECT doc_length FROM lengths ORDER BY doc_length")
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT record_id, touched_ms, strftime(epoch_ms(touched_ms), '%Y-%m-%dT%H:%M:%SZ') AS iso FROM wiki_dump
+"""
+
+# Results of the file round trips, stated over the tables they were built from.
+DUMP_FILE_VALUES_SQL = "SELECT dump_file, value FROM wiki_dump"
+
+STOP_LIST_WORDS_SQL = "SELECT DISTINCT list_name, word FROM stop_entries"
+
+LENGTH_LINES_SQL = _dump_sql("SELECT doc_name || chr(9) || doc_length::VARCHAR AS line FROM lengths")
