@@ -48,9 +48,9 @@ def malformed_reason(value: Column | str) -> Column:
     v = F.coalesce(_col(value), F.lit(""))
     first = F.instr(v, TITLE_END)
     rest = F.substring(v, first + 2, F.lit(2**31 - 1))
-    no_body = (first == 0) | rest.rlike(r"^(\]\])*$")
+    no_body = (first == 0) | rest.rlike(r"^(\]\])*\z")
     return (
-        F.when(v.rlike(r"^(\]\])+$"), F.lit("delimiters_only"))
+        F.when(v.rlike(r"^(\]\])+\z"), F.lit("delimiters_only"))
         .when(no_body, F.lit("no_body"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole seconds followed by `Z` or a `+hh:mm` / `-hh:mm` offset, nothing else.
-ISO_SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
+ISO_SECONDS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"
 ISO_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 _SECONDS_PER_DAY = 86_400
