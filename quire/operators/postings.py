@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.porter import porter_stem
+from quire.workspace import checkpoint_dir
 
 _EMPTY_VECTOR = "array<struct<term:string,tf:bigint>>"
 
@@ -107,15 +109,50 @@ def format_postings(index: DataFrame) -> DataFrame:
     return index.select("term", postings_line("postings").alias("postings_text"))
 
 
-def ranked_postings(tf: DataFrame, key: str = "record_id") -> DataFrame:
+def ranked_postings(tf: DataFrame, key: str = "record_id", method: str = "range") -> DataFrame:
     """Term frequencies with `rank`, the 1-based position in the term's list.
 
     The order is tf descending, name ascending by UTF-8 bytes, then `key`, so
-    ranks have no gaps or ties. The rows of one term are sorted by one task,
-    with spilling; nothing is collected into a single value.
+    ranks have no gaps or ties.
+
+    `method="range"` splits hot terms: the postings are range-partitioned on
+    the whole sort key, so one term's rows may span many partitions; each
+    partition ranks its share of a term locally, and a small table of per
+    (term, partition) counts gives every share its offset. The partitioned
+    postings are checkpointed once (to the session's checkpoint folder), so
+    both passes see the same split. No task ever holds more than its range of
+    one term. `method="window"` ranks each term in one task with a window,
+    which is simpler and faster when no list is large.
     """
-    w = Window.partitionBy("term").orderBy(F.col("tf").desc(), F.col("doc_name"), F.col(key))
-    return tf.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    if method == "window":
+        w = Window.partitionBy("term").orderBy(F.col("tf").desc(), F.col("doc_name"), F.col(key))
+        return tf.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    spark = tf.sparkSession
+    checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["term", "_neg_tf", "doc_name", key]
+    keyed = tf.withColumn("_neg_tf", -F.col("tf")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            keyed.repartitionByRange(parts, *order)
+            .withColumn("_part", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        keyed.unpersist()
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("term", "_part").orderBy(*order[1:]))
+    )
+    earlier = Window.partitionBy("term").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("term", "_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
+    )
+    rank = (F.col("_offset") + F.col("_local")).cast("bigint")
+    ranked = local.join(offsets, ["term", "_part"]).withColumn("rank", rank)
+    return ranked.select(*tf.columns, "rank")
 
 
 def term_document_frequency(tf: DataFrame) -> DataFrame:

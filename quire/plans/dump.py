@@ -86,9 +86,14 @@ def ranked_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def postings_for_terms(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
-    """Ranked postings of a few terms; the filter is applied below the ranking window."""
+    """Ranked postings of a few terms, ranked over each term's whole list.
+
+    The filter is applied before ranking, so only the wanted terms' postings
+    are sorted.
+    """
     wanted = list(terms if terms is not None else LOOKUP_TERMS)
-    return ranked_postings(spark, tables_dir).where(F.col("term").isin(wanted))
+    tf = term_frequencies(spark, tables_dir).where(F.col("term").isin(wanted))
+    return P.ranked_postings(tf).select("term", "record_id", "doc_name", "tf", "rank")
 
 
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,3 +137,25 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == other
+
+
+def test_range_split_ranks_equal_window_ranks(spark, tables):
+    docs = _dump_docs(spark, tables)
+    tf = P.term_frequencies(docs, ["record_id", "doc_name"])
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        split = as_multiset(P.ranked_postings(tf).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    whole = as_multiset(P.ranked_postings(tf, method="window").collect())
+    assert split == whole
+
+
+def test_hot_term_spans_partitions_and_keeps_ranks(spark):
+    # Made-up postings: one term held by most documents, with ties on tf and name.
+    rows = [("hot", i, f"n{i % 7}", 1 + i % 3) for i in range(3000)] + [("cold", i, "x", 1) for i in range(5)]
+    tf = spark.createDataFrame(rows, "term string, record_id long, doc_name string, tf long")
+    ranked = P.ranked_postings(tf).where(F.col("term") == "hot").orderBy("rank").collect()
+    keys = [(-r.tf, r.doc_name, r.record_id) for r in ranked]
+    assert keys == sorted(keys)
+    assert [r.rank for r in ranked] == list(range(1, 3001))
