@@ -99,7 +99,8 @@ def _step1b(x: Column) -> Column:
 
 
 def _step1c(x: Column) -> Column:
-    return F.when(x.rlike("[aeiouy].*[yY]$"), F.concat(_drop(x, 1), F.lit("i"))).otherwise(x)
+    ends_y = x.endswith("y") | x.endswith("Y")
+    return F.when(ends_y & _drop(x, 1).rlike(HAS_VOWEL), F.concat(_drop(x, 1), F.lit("i"))).otherwise(x)
 
 
 def _replace_step(rules: list[tuple[str, str]], condition: str) -> Callable[[Column], Column]:
@@ -120,7 +121,7 @@ def _step4(x: Column) -> Column:
     out = None
     for suffix in _longest_first(STEP4_SUFFIXES):
         stem = _drop(x, len(suffix))
-        test = x.rlike("[st]ion$") if suffix == "ion" else x.endswith(suffix)
+        test = (x.endswith("sion") | x.endswith("tion")) if suffix == "ion" else x.endswith(suffix)
         branch = F.when(stem.rlike(M_GT_1), stem).otherwise(x)
         out = F.when(test, branch) if out is None else out.when(test, branch)
     return out.otherwise(x)
@@ -155,7 +156,7 @@ def porter_stem(word: Column | str) -> Column:
     lower-case and split text into letter runs first.
     """
     w = F.col(word) if isinstance(word, str) else word
-    x = F.regexp_replace(w, MARK_CONSONANT_Y, "$1Y")
+    x = F.when(w.contains("y"), F.regexp_replace(w, MARK_CONSONANT_Y, "$1Y")).otherwise(w)
     for step in _STEPS:
         x = _bind(x, step)
     return F.when(F.length(w) > 2, F.translate(x, "Y", "y")).otherwise(w)
