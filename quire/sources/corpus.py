@@ -16,8 +16,9 @@ def read_corpus(spark: SparkSession, paths: str | list[str], delimiter: str = RE
     The scan is splittable: Spark cuts large files into splits and a record
     that crosses a split boundary is read whole by the split it starts in.
     Only a file's first record keeps its leading `[[`, a carriage return
-    before a delimiter stays, and a file that starts with the delimiter gives
-    an empty first record. `record_id` is a surrogate assigned on the scan,
+    before a delimiter stays, a byte-order mark at the start of a file is
+    skipped, and a file that starts with the delimiter gives an empty first
+    record. `record_id` is a surrogate assigned on the scan,
     unique within this read; it depends on the splits, so it is not a
     stable key across reads.
     """
@@ -25,7 +26,7 @@ def read_corpus(spark: SparkSession, paths: str | list[str], delimiter: str = RE
     return raw.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.col("_metadata.file_name").alias("dump_file"),
-        F.regexp_replace("value", "^\ufeff", "").alias("value"),
+        F.col("value"),
     )
 
 
