@@ -101,6 +101,31 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.term_document_frequency(term_frequencies(spark, tables_dir))
 
 
+def term_document_frequency_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dump file and term: records of that file holding the term, and its total count.
+
+    Lets two dumps be compared term by term. Term frequencies carry the file
+    from their record, so this is one partially aggregated exchange.
+    """
+    tf = P.term_frequencies(analysed_dump(spark, tables_dir), ["record_id", "dump_file"])
+    return tf.groupBy("dump_file", "term").agg(
+        F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").cast("bigint").alias("coll_freq")
+    )
+
+
+def hot_terms(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    """Terms held by more than `share` of all records: `term, doc_freq, share`.
+
+    These are the posting lists that dominate one task in the per-term jobs,
+    so this report tells a team where the index is skewed. The record count
+    is one number from a count of the table's rows, with no text work.
+    """
+    records = dump_records(spark, tables_dir).count()
+    counts = term_document_frequency(spark, tables_dir)
+    rate = F.col("doc_freq") / F.lit(max(records, 1))
+    return counts.where(rate > share).select("term", "doc_freq", rate.cast("double").alias("share"))
+
+
 def longest_posting_lists(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The `k` terms held by the most records, ranked.
 
@@ -350,3 +375,14 @@ DUMP_FILE_VALUES_SQL = "SELECT dump_file, value FROM wiki_dump"
 STOP_LIST_WORDS_SQL = "SELECT DISTINCT list_name, word FROM stop_entries"
 
 LENGTH_LINES_SQL = _dump_sql("SELECT doc_name || chr(9) || doc_length::VARCHAR AS line FROM lengths")
+
+TERM_DOCUMENT_FREQUENCY_BY_FILE_SQL = _dump_sql("""
+SELECT a.dump_file, t.term, count(*)::BIGINT AS doc_freq, sum(t.tf)::BIGINT AS coll_freq
+FROM tf t JOIN analysed a USING (record_id) GROUP BY a.dump_file, t.term
+""")
+
+HOT_TERMS_SQL = _dump_sql("""
+SELECT term, doc_freq, doc_freq / (SELECT count(*) FROM analysed)::DOUBLE AS share
+FROM (SELECT term, count(*)::BIGINT AS doc_freq FROM tf GROUP BY term)
+WHERE doc_freq / (SELECT count(*) FROM analysed)::DOUBLE > 0.1
+""")

@@ -15,7 +15,7 @@ JOBS = {
         "stem_tokens", "term_frequencies", "term_vectors", "inverted_index", "postings_text", "ranked_postings",
         "postings_for_terms", "term_document_frequency", "longest_posting_lists", "stem_collisions",
         "stopword_share", "malformed_by_file", "duplicate_names", "corpus_stats", "corpus_stats_by_file",
-        "format_timestamps",
+        "format_timestamps", "term_document_frequency_by_file", "hot_terms",
     ],
     revisions: ["parse_timestamps", "revision_times_utc", "revision_stamp_errors", "summary_term_frequencies"],
     snippets: ["stem_text", "snippet_postings_text"],
