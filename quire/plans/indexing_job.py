@@ -24,7 +24,8 @@ from quire.functions.text import malformed_reason
 from quire.operators import documents as D
 from quire.operators import postings as P
 from quire.sources import text_sinks as S
-from quire.sources.corpus import read_corpus, read_stopwords
+from quire.plans.common import spread
+from quire.sources.corpus import dump_records, read_corpus, read_stopwords, stop_list
 from quire.workspace import exists, fresh_dir, hadoop_path
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,7 @@ def _commit(spark: SparkSession, output: str, part: str, write) -> None:
     _, dst = hadoop_path(spark, f"{output}/{part}")
     if not fs.rename(src, dst):
         raise OSError(f"could not move {attempt} to {output}/{part}")
+    fs.delete(src.getParent(), False)
 
 
 def _stats_row(num_docs: int, total_length: int) -> tuple[int, int, int]:
@@ -180,9 +182,6 @@ def index_dump_into_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     The database is created under the session's shared checkpoint folder, so
     every run writes fresh tables.
     """
-    from quire.plans.common import spread
-    from quire.sources.corpus import dump_records, stop_list
-
     database = f"quire_index_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_dir(spark, database)}'")
     records = spread(dump_records(spark, tables_dir))
