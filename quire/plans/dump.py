@@ -244,16 +244,17 @@ def dump_stop_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 # names. Each states what the job of the same name returns.
 
 _ANALYSIS = fragment("quire.plans", "dump_analysis")
+_VOCAB = "vocab AS (SELECT DISTINCT unnest(kept) AS token FROM analysed)"
 _STEMS = fragment("quire.functions", "porter_stem")
 _POSTINGS = fragment("quire.plans", "dump_postings")
-_TERMS = [_ANALYSIS, _STEMS, _POSTINGS]
+_TERMS = [_ANALYSIS, _VOCAB, _STEMS, _POSTINGS]
 
 
 def _dump_sql(select: str, ctes: list[str] | None = None) -> str:
     return with_ctes(ctes if ctes is not None else _TERMS, select)
 
 
-_NO_VOCAB = [_ANALYSIS.rstrip().rstrip(",").rsplit("vocab AS", 1)[0].rstrip().rstrip(",")]
+_NO_VOCAB = [_ANALYSIS]
 
 PARSE_DOCUMENTS_SQL = _dump_sql("SELECT record_id, doc_name, body FROM parsed", _NO_VOCAB)
 

@@ -1,6 +1,6 @@
 -- The dump's records analysed as the indexer does, for DuckDB over the tables
 -- wiki_dump and stop_entries: name and body, cleaned text, tokens, kept tokens
--- (stop list 'short', exact match), then the kept-token vocabulary.
+-- (stop list 'short', exact match).
 stop AS (
   SELECT coalesce(list(word), []) AS words FROM stop_entries WHERE list_name = 'short'
 ),
@@ -19,7 +19,4 @@ tokenized AS (
 ),
 analysed AS (
   SELECT t.*, list_filter(t.tokens, lambda x: NOT list_contains(s.words, x)) AS kept FROM tokenized t, stop s
-),
-vocab AS (
-  SELECT DISTINCT unnest(kept) AS token FROM analysed
-),
+)

@@ -1,6 +1,5 @@
 -- Term frequencies and lengths of the analysed dump, for DuckDB; follows
 -- dump_analysis.sql and porter_stem.sql.
-,
 occurrences AS (
   SELECT o.record_id, o.doc_name, s.term
   FROM (SELECT record_id, doc_name, unnest(kept) AS token FROM analysed) o JOIN stems s USING (token)

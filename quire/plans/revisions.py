@@ -75,8 +75,9 @@ REVISION_STAMP_ERRORS_SQL = with_ctes(
 
 SUMMARY_TERM_FREQUENCIES_SQL = with_ctes(
     [
-        "texts AS (SELECT row_number() OVER () AS doc_key, rev_id AS doc_name, summary AS body FROM revision_log),",
+        "texts AS (SELECT row_number() OVER () AS doc_key, rev_id AS doc_name, summary AS body FROM revision_log)",
         fragment("quire.plans", "text_analysis"),
+        "vocab AS (SELECT DISTINCT unnest(kept) AS token FROM t_kept)",
         fragment("quire.functions", "porter_stem"),
         fragment("quire.plans", "text_postings"),
     ],

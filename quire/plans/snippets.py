@@ -38,12 +38,12 @@ def snippet_postings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STEM_TEXT_SQL = with_ctes(
     [
-        "texts AS (SELECT snippet_id, coalesce(body, '') AS body FROM snippets),",
+        "texts AS (SELECT snippet_id, coalesce(body, '') AS body FROM snippets)",
         """runs AS (
           SELECT snippet_id, unnest(r) AS run, unnest(generate_series(1, len(r))) AS pos
           FROM (SELECT snippet_id, regexp_extract_all(body, '[A-Za-z]+|[^A-Za-z]+') AS r FROM texts)
-        ),""",
-        "vocab AS (SELECT DISTINCT lower(run) AS token FROM runs WHERE regexp_matches(run, '^[A-Za-z]')),",
+        )""",
+        "vocab AS (SELECT DISTINCT lower(run) AS token FROM runs WHERE regexp_matches(run, '^[A-Za-z]'))",
         fragment("quire.functions", "porter_stem"),
     ],
     """SELECT t.snippet_id,
@@ -56,8 +56,9 @@ STEM_TEXT_SQL = with_ctes(
 
 SNIPPET_POSTINGS_TEXT_SQL = with_ctes(
     [
-        "texts AS (SELECT snippet_id AS doc_key, snippet_id::VARCHAR AS doc_name, body FROM snippets),",
+        "texts AS (SELECT snippet_id AS doc_key, snippet_id::VARCHAR AS doc_name, body FROM snippets)",
         fragment("quire.plans", "text_analysis"),
+        "vocab AS (SELECT DISTINCT unnest(kept) AS token FROM t_kept)",
         fragment("quire.functions", "porter_stem"),
         fragment("quire.plans", "text_postings"),
     ],

@@ -12,5 +12,5 @@ def fragment(package: str, name: str) -> str:
 
 
 def with_ctes(ctes: list[str], select: str) -> str:
-    """`WITH <ctes> <select>`: common table expressions, then the final query."""
-    return "WITH " + "\n".join(ctes) + "\n" + select
+    """`WITH <ctes> <select>`: lists of common table expressions, then the final query."""
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + select

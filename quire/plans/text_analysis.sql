@@ -1,6 +1,6 @@
 -- Free texts analysed as the indexer does, for DuckDB: reads a relation
 -- texts(doc_key, doc_name, body) and stop_entries; defines t_kept with the kept
--- tokens of each text (stop list 'short') and vocab(token).
+-- tokens of each text (stop list 'short').
 stop AS (
   SELECT coalesce(list(word), []) AS words FROM stop_entries WHERE list_name = 'short'
 ),
@@ -10,7 +10,4 @@ t_cleaned AS (
 t_kept AS (
   SELECT c.*, list_filter(regexp_extract_all(c.cleaned, '[a-z]+'), lambda x: NOT list_contains(s.words, x)) AS kept
   FROM t_cleaned c, stop s
-),
-vocab AS (
-  SELECT DISTINCT unnest(kept) AS token FROM t_kept
-),
+)
