@@ -19,7 +19,14 @@ POSTINGS_DIR = "TermFrequencies"
 
 
 def _sharded(df: DataFrame, key: str, shards: int | None) -> DataFrame:
-    parted = df.repartition(shards, key) if shards else df.repartition(key)
+    """Hash-partition on `key` (into `shards` partitions when given), sorted by `key`.
+
+    A given shard count partitions on a hash of the key rather than the key
+    itself: a frame already grouped by the key would otherwise have its
+    repartition dropped as redundant, and adaptive execution could then merge
+    the shards.
+    """
+    parted = df.repartition(shards, F.xxhash64(key)) if shards else df.repartition(key)
     return parted.sortWithinPartitions(key)
 
 
