@@ -148,14 +148,18 @@ def term_document_frequency_stream(
     return latest.select("term", "c.doc_freq", "c.coll_freq")
 
 
-def revision_epoch_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def revision_epoch_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
     """Edit-log timestamps parsed as batches of edits arrive, appended to a table.
 
-    Late and repeated rows are processed as they come: nothing is dropped,
-    deduplicated or merged.
+    Delivered files are taken oldest first, `files_per_trigger` at a time, so
+    a log delivered one file per batch is processed in batch order. Late and
+    repeated rows are processed as they come: nothing is dropped, deduplicated
+    or merged.
     """
     work = work_dir or fresh_dir(spark, "revision-epoch-stream")
-    edits = table_stream(spark, tables_dir, "revision_log", max_files_per_trigger=1)
+    edits = table_stream(spark, tables_dir, "revision_log", max_files_per_trigger=files_per_trigger)
     parsed = parse_timestamps(edits, "stamped").select("rev_id", "stamped", "epoch_ms")
     run_append(parsed, f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
