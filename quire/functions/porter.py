@@ -7,11 +7,12 @@ alone, maps `bli` to `ble` (instead of `abli` to `able`) and adds `logi` to
 its condition fails the word is left as it is.
 
 The expression needs no Python at run time. A consonant `y` is first marked as
-`Y`, which turns every measure test into a plain regular expression. Each step
-then binds its input to a lambda variable (a one-element array and one
-`transform`), so the expression tree grows with the number of rules and not
-with the product of the steps, and filters on a stemmed column stay cheap to
-plan.
+`Y`, which turns every measure test into a plain regular expression. The steps
+then run as one `aggregate` over the step numbers, whose accumulator is a
+lambda variable holding the word so far: each step mentions its input many
+times, but as a variable, so the expression tree grows with the number of
+rules and not with the product of the steps, and filters on a stemmed column
+stay cheap to plan.
 """
 
 from __future__ import annotations
@@ -156,7 +157,13 @@ def porter_stem(word: Column | str) -> Column:
     lower-case and split text into letter runs first.
     """
     w = F.col(word) if isinstance(word, str) else word
-    x = F.when(w.contains("y"), F.regexp_replace(w, MARK_CONSONANT_Y, "$1Y")).otherwise(w)
-    for step in _STEPS:
-        x = _bind(x, step)
-    return F.when(F.length(w) > 2, F.translate(x, "Y", "y")).otherwise(w)
+    marked = F.when(w.contains("y"), F.regexp_replace(w, MARK_CONSONANT_Y, "$1Y")).otherwise(w)
+
+    def apply_step(acc: Column, number: Column) -> Column:
+        out = F.when(number == 0, _STEPS[0](acc))
+        for k, step in enumerate(_STEPS[1:], start=1):
+            out = out.when(number == k, step(acc))
+        return out
+
+    stemmed = F.aggregate(F.array(*[F.lit(k) for k in range(len(_STEPS))]), marked, apply_step)
+    return F.when(F.length(w) > 2, F.translate(stemmed, "Y", "y")).otherwise(w)
