@@ -1,0 +1 @@
+"""Readers for corpus and stop-list files and tables; sharded text writers and their readers."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the per-record and running jobs."""
