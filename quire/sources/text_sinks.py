@@ -72,12 +72,11 @@ def _part_files(spark: SparkSession, path: str) -> list[str]:
 
 def _fill_empty_shards(spark: SparkSession, path: str, shards: int) -> None:
     """Create empty part files for shard numbers that wrote no file."""
-    fs, p = hadoop_path(spark, path)
     present = {int(n.split("-")[1]) for n in _part_files(spark, path)}
-    jvm = spark.sparkContext._jvm
     for shard in range(shards):
         if shard not in present:
-            fs.create(jvm.org.apache.hadoop.fs.Path(p, f"part-{shard:05d}-empty.txt"), False).close()
+            fs, empty = hadoop_path(spark, f"{path}/part-{shard:05d}-empty.txt")
+            fs.create(empty, False).close()
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

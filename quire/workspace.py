@@ -16,16 +16,16 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one only in local mode."""
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="quire-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -34,10 +34,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def hadoop_path(spark: SparkSession, path: str):
-    """`(FileSystem, Path)` of a path, for existence checks, listing and renames."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    """`(FileSystem, Path)` of a path, for existence checks, listing and renames.
+
+    PySpark has no file-system API of its own, so this goes through the JVM's
+    Hadoop `FileSystem`, which works for every store Spark can read.
+    """
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -25,7 +27,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-test-checkpoints-"))
     yield session
     session.stop()
@@ -48,6 +50,14 @@ def small_tables(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+def plan_text(df) -> str:
+    """The physical plan of a DataFrame, one operator per line, as `explain` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -7,10 +7,11 @@ import time
 from pyspark.sql import functions as F
 
 from quire.plans import dump, revisions, snippets
+from tests.conftest import plan_text
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def test_no_python_udf_in_any_plan(spark, tables):
@@ -22,8 +23,7 @@ def test_no_python_udf_in_any_plan(spark, tables):
 
 def test_scan_reads_only_needed_columns(spark, tables):
     plan = _plan(dump.inverted_index(spark, tables))
-    assert "ReadSchema: struct<value:string>" in plan or "struct<value:string>" in plan
-    assert "touched_ms" not in plan.split("FileScan")[1].split("\n")[0] if "FileScan" in plan else True
+    assert "ReadSchema: struct<value:string>" in plan
 
 
 def test_term_frequencies_need_no_shuffle(spark, tables):

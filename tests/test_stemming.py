@@ -6,10 +6,10 @@ import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quire.functions.porter import porter_stem
 from quire.operators.stemming import stem_text
+from tests.conftest import plan_text
 from tests.porter_reference import stem as reference_stem
 
 # Hand-derived token:stem pairs covering every step of the algorithm.
@@ -84,5 +84,5 @@ def test_stem_text_has_no_length_cap(spark):
 
 def test_no_python_in_stemming_plan(spark):
     df = spark.createDataFrame([(w,) for w in string.ascii_lowercase], "token string")
-    plan = df.select(porter_stem("token")).select(F.col("*"))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df.select(porter_stem("token")))
     assert "Python" not in plan
