@@ -30,7 +30,7 @@ def record_body(value: Column | str) -> Column:
     """Text after the first `]]` up to the next `]]` or the end; `""` without `]]`.
 
     Everything after an inline link's closing brackets is therefore not part
-    of the body, as in the indexer this library reproduces.
+    of the body: the indexed text of a record is its first section only.
     """
     v = F.coalesce(_col(value), F.lit(""))
     first = F.instr(v, TITLE_END)

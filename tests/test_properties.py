@@ -14,9 +14,9 @@ RECORD_CHARS = st.sampled_from(["]]", "]", "[", "[[", "A", "b", "é", " ", "\n",
 
 
 def java_split_model(value: str):
-    """(name, body, reason) as the original indexer reads a record.
+    """(name, body, reason) of a record, from a split at `]]` that drops trailing empty pieces.
 
-    Its split at `]]` drops trailing empty pieces; an empty value is one empty piece.
+    An empty value is one empty piece; a value of only `]]` pairs has no pieces.
     """
     parts = [""] if value == "" else value.split("]]")
     if value != "":
