@@ -8,6 +8,7 @@ import pytest
 
 from quire.sources.corpus import read_corpus, read_stopwords
 
+# Made-up file contents for the test, some deliberately malformed.
 BOUNDARIES = [
     ("[[A]]\nx y\n[[B]]\nz\n", ["[[A]]\nx y", "B]]\nz\n"]),
     ("\n[[A]]\nx", ["", "A]]\nx"]),

@@ -6,7 +6,7 @@ from quire.operators import documents as D
 
 STOP = ["a", "and", "of", "the"]
 
-# (record, doc_name, body, reported reason)
+# Made-up records for the test, several deliberately malformed: (record, doc_name, body, reported reason)
 PARSING = [
     ("[[A]]b", "a", "b", None),
     ("A]]b [[c]] d", "a", "b [[c", None),
@@ -48,7 +48,7 @@ def test_null_value_is_an_empty_document(spark):
     assert (row.doc_name, row.doc_length, row.kept) == ("", 0, [])
 
 
-# (text, kept tokens)
+# Made-up texts for the test: (text, kept tokens)
 CLEANING = [
     ("end.\nStart", ["endstart"]),
     ("a\tb", ["ab"]),

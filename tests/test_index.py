@@ -13,6 +13,7 @@ from quire.plans.indexing_job import StopAfter, build_index
 from quire.sources import text_sinks as S
 from tests.conftest import as_multiset
 
+# A made-up corpus for the test, with merged stems, ties, an emptied document and a mean of 2.5.
 GOLDEN_CORPUS = "[[Alpha]]\nThe cats and the cat are running.\n[[Gamma]]\nPonies of the cat\n[[Beta]]\nA cat runs, runs and runs!\n[[Delta]]\nThe and of"
 GOLDEN_LENGTHS = ["alpha\t4", "beta\t4", "delta\t0", "gamma\t2"]
 GOLDEN_POSTINGS = ["ar\t| alpha:1, ", "cat\t| alpha:2, beta:1, gamma:1, ", "poni\t| gamma:1, ", "run\t| beta:3, alpha:1, "]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from quire.functions.text import malformed_reason
 from quire.operators import documents as D
 
+# Pieces of made-up, often deliberately malformed records.
 RECORD_CHARS = st.sampled_from(["]]", "]", "[", "[[", "A", "b", "é", " ", "\n", "\t", "1", "'", "-", "x"])
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from quire.operators.timestamps import format_timestamps, parse_timestamps
 
+# Made-up timestamps for the test, many deliberately malformed.
 PARSE = [
     ("2008-03-01T13:00:00+01:00", 1204372800000),
     ("2008-03-01T12:00:00Z", 1204372800000),
