@@ -56,52 +56,53 @@ def remove_stopwords(
     stopwords: DataFrame,
     tokens: str = "tokens",
     out: str = "kept",
-    key: str = "record_id",
     limit: int = INLINE_STOP_WORDS,
 ) -> DataFrame:
     """Drop tokens exactly equal to a stop word, keeping order and repeats.
 
     Matching is case-sensitive and untrimmed, and happens before stemming.
     A short list is applied in-row. A list longer than `limit` is applied by
-    an anti-join of the exploded tokens; the survivors are regrouped by `key`
-    (which must be unique) and joined back, so emptied documents keep their
-    row with an empty array.
+    a join: each row gets its own id and explodes into its tokens with their
+    positions (an empty row keeps one null token), the tokens are marked by a
+    left join with the stop list, and the survivors are regrouped by row id.
+    The row's other columns travel only with its first token. Rows need no
+    key, so repeated identical rows stay separate.
     """
     words = stop_word_list(stopwords, limit)
     if words is not None:
         return docs.withColumn(out, T.drop_stop_words(tokens, words))
-    exploded = docs.select(key, F.posexplode(tokens).alias("pos", "token"))
-    stop = stopwords.select(F.col("word").alias("token")).distinct()
-    kept = (
-        exploded.join(stop, "token", "left_anti")
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_kept"))
-    )
-    return (
-        docs.join(kept, key, "left")
-        .withColumn(out, F.coalesce(F.transform("_kept", lambda s: s["token"]), F.array().cast("array<string>")))
-        .drop("_kept")
+    columns = [c for c in docs.columns if c != out]
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*[F.col(c) for c in columns]).alias("_doc"))
+    exploded = rows.select(
+        "_row", "_doc", F.posexplode_outer(F.col("_doc").getField(tokens)).alias("pos", "token")
+    ).withColumn("_doc", F.when(first, F.col("_doc")))
+    stop = stopwords.select(F.col("word").alias("token")).distinct().withColumn("_stop", F.lit(True))
+    survivor = F.col("token").isNotNull() & F.col("_stop").isNull()
+    grouped = (
+        exploded.join(stop, "token", "left")
+        .groupBy("_row")
+        .agg(
+            F.first("_doc", ignorenulls=True).alias("_doc"),
+            F.array_sort(F.collect_list(F.when(survivor, F.struct("pos", "token")))).alias("_kept"),
+        )
     )
+    return grouped.select("_doc.*", F.transform("_kept", lambda s: s["token"]).alias(out))
 
 
-def analyse(
-    records: DataFrame,
-    stopwords: DataFrame,
-    value: str = "value",
-    key: str = "record_id",
-) -> DataFrame:
+def analyse(records: DataFrame, stopwords: DataFrame, value: str = "value") -> DataFrame:
     """Parse, clean, tokenise and drop stop words: adds `doc_name` and `kept`."""
     docs = tokenize(clean_text(parse_documents(records, value)))
-    return remove_stopwords(docs, stopwords, key=key).drop("body", "cleaned", "tokens")
+    return remove_stopwords(docs, stopwords).drop("body", "cleaned", "tokens")
 
 
-def analyse_text(docs: DataFrame, stopwords: DataFrame, text: str, key: str) -> DataFrame:
+def analyse_text(docs: DataFrame, stopwords: DataFrame, text: str) -> DataFrame:
     """Clean, tokenise and drop stop words of a whole text column: adds `kept`.
 
     For tables whose text is a document as it is, without a `[[Title]]` head.
     """
     out = tokenize(clean_text(docs, text=text, out="_cleaned"), text="_cleaned", out="_tokens")
-    return remove_stopwords(out, stopwords, tokens="_tokens", key=key).drop("_cleaned", "_tokens")
+    return remove_stopwords(out, stopwords, tokens="_tokens").drop("_cleaned", "_tokens")
 
 
 def doc_lengths(docs: DataFrame, kept: str = "kept") -> DataFrame:

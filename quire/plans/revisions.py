@@ -44,7 +44,7 @@ def summary_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     stay separate documents and give identical repeated rows.
     """
     rows = spread(revisions(spark, tables_dir)).select("rev_id", "summary")
-    kept = analyse_text(rows, stop_list(spark, tables_dir), text="summary", key="rev_id")
+    kept = analyse_text(rows, stop_list(spark, tables_dir), text="summary")
     return P.term_frequencies(kept, ["rev_id"])
 
 

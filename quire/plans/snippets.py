@@ -29,7 +29,7 @@ def snippet_postings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = spread(snippets(spark, tables_dir)).select(
         F.col("snippet_id").cast("string").alias("doc_name"), "snippet_id", "body"
     )
-    kept = analyse_text(rows, stop_list(spark, tables_dir), text="body", key="snippet_id")
+    kept = analyse_text(rows, stop_list(spark, tables_dir), text="body")
     tf = P.term_frequencies(kept, ["snippet_id", "doc_name"])
     return P.format_postings(P.inverted_index(tf))
 

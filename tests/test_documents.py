@@ -89,3 +89,18 @@ def test_stop_words_are_exact(spark):
 def test_cleaned_text_keeps_spaces(spark):
     docs = spark.createDataFrame([(1, "a  b\t\tc -d")], "record_id long, body string")
     assert D.clean_text(docs).first().cleaned == "a  bc d"
+
+
+def test_long_stop_list_keeps_repeated_rows_apart(spark):
+    # Made-up rows: two identical copies and one emptied row, with a forced join path.
+    docs = spark.createDataFrame(
+        [(7, "the cat the"), (7, "the cat the"), (8, "the"), (9, None)], "rev_id long, body string"
+    )
+    stopwords = spark.createDataFrame([("the",)], "word string")
+    out = D.analyse_text(docs, stopwords, text="body")
+    inline = sorted((r.rev_id, tuple(r.kept)) for r in out.collect())
+    spark_rows = D.remove_stopwords(
+        D.tokenize(D.clean_text(docs, text="body", out="c"), text="c", out="t"), stopwords, tokens="t", limit=0
+    )
+    joined = sorted((r.rev_id, tuple(r.kept)) for r in spark_rows.collect())
+    assert inline == joined == [(7, ("cat",)), (7, ("cat",)), (8, ()), (9, ())]
