@@ -143,16 +143,36 @@ def ranked_postings(tf: DataFrame, key: str = "record_id", method: str = "range"
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("term", "_part").orderBy(*order[1:]))
     )
-    earlier = Window.partitionBy("term").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("term", "_part")
+    rank = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint")
+    ranked = local.join(F.broadcast(_range_offsets(ranged)), ["term", "_part"], "left").withColumn("rank", rank)
+    return ranked.select(*tf.columns, "rank")
+
+
+def _range_offsets(ranged: DataFrame) -> DataFrame:
+    """`term, _part, _offset` for the terms that continue from earlier partitions.
+
+    In range-partitioned postings a term's rows fill a contiguous run of
+    partitions, so only a partition's smallest term can have rows in earlier
+    partitions, and there it is each one's largest term. The result has at
+    most one row per partition, whatever the vocabulary, which bounds the
+    broadcast; each step aggregates to one row per task before any exchange.
+    """
+    ends = ranged.groupBy("_part").agg(F.min("term").alias("_first"), F.max("term").alias("_last"))
+    last_terms = ends.select("_part", F.col("_last").alias("term"))
+    last_counts = (
+        ranged.select("_part", "term")
+        .join(F.broadcast(last_terms), ["_part", "term"])
+        .groupBy("_part", "term")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-        .drop("_n")
+        .withColumnRenamed("_part", "_before")
+    )
+    firsts = ends.select("_part", F.col("_first").alias("term"))
+    return (
+        firsts.join(F.broadcast(last_counts), "term")
+        .where(F.col("_before") < F.col("_part"))
+        .groupBy("term", "_part")
+        .agg(F.sum("_n").alias("_offset"))
     )
-    rank = (F.col("_offset") + F.col("_local")).cast("bigint")
-    ranked = local.join(offsets, ["term", "_part"]).withColumn("rank", rank)
-    return ranked.select(*tf.columns, "rank")
 
 
 def term_document_frequency(tf: DataFrame) -> DataFrame:

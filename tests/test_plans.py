@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -37,3 +38,15 @@ def test_filter_on_term_finishes_promptly(spark, tables):
     rows = dump.term_frequencies(spark, tables).where(F.col("term") == "en").count()
     assert rows >= 0
     assert time.time() - start < 60
+
+
+def test_ranked_postings_shuffle_postings_once_after_the_range_split(spark, tables):
+    # After the range split is checkpointed, only the local ranking moves
+    # postings; the offsets side aggregates to one row per task first and is
+    # broadcast, so no exchange is keyed by term alone.
+    plan = _plan(dump.ranked_postings(spark, tables))
+    keys = [re.search(r"hashpartitioning\(([^)]*)\)", line).group(1)
+            for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    by_term = [k for k in keys if k.startswith("term#")]
+    assert len(by_term) == 1 and "_part" in by_term[0]
+    assert "BroadcastHashJoin" in plan
