@@ -52,13 +52,32 @@ def write_doc_lengths(lengths: DataFrame, path: str, shards: int | None = None,
     lines.select("line").write.mode(mode).text(path)
 
 
-def write_postings(index: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
+def shard_by_term(tf: DataFrame, shards: int | None = None) -> DataFrame:
+    """Term frequencies hash-partitioned on `term`, into `shards` partitions when given.
+
+    An index aggregated from this frame keeps the partitioning (the per-term
+    aggregate needs no exchange of its own), so its partitions are already
+    the output shards and the postings cross the network once.
+    """
+    return tf.repartition(shards, "term") if shards else tf.repartition("term")
+
+
+def write_postings(
+    index: DataFrame,
+    path: str,
+    shards: int | None = None,
+    mode: str = "errorifexists",
+    sharded: bool = False,
+) -> None:
     """Write one posting line per term; each term in one shard, shards sorted by term.
 
     With `shards` given, exactly that many files are written: shards that
-    received no term are written as empty files.
+    received no term are written as empty files. `sharded` says that the
+    index was aggregated from `shard_by_term` output with the same `shards`,
+    so its partitions are written as they are.
     """
-    lines = _sharded(posting_lines(index), "term", shards)
+    lines = posting_lines(index)
+    lines = lines.sortWithinPartitions("term") if sharded else _sharded(lines, "term", shards)
     lines.select("line").write.mode(mode).text(path)
     if shards:
         _fill_empty_shards(lines.sparkSession, path, shards)

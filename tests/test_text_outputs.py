@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from quire.plans import dump, text_outputs
@@ -25,14 +26,21 @@ def test_posting_lines_round_trip_in_eight_sorted_shards(spark, tables):
     assert len(terms) == len(set(terms))
 
 
-def test_each_shard_file_is_sorted(spark, tables, scratch):
+@pytest.mark.parametrize("sharded", [False, True])
+def test_each_shard_file_is_sorted(spark, tables, scratch, sharded):
     from quire.operators import postings as P
     from quire.plans.common import analysed_dump
     from quire.sources import text_sinks as S
 
     tf = P.term_frequencies(analysed_dump(spark, tables), ["record_id", "doc_name"])
+    if sharded:
+        tf = S.shard_by_term(tf, 8)
     path = f"{scratch}/TermFrequencies"
-    S.write_postings(P.inverted_index(tf), path, 8)
+    S.write_postings(P.inverted_index(tf), path, 8, sharded=sharded)
     lines = S.read_lines(spark, path).withColumn("key", F.split("line", "\t")[0])
-    for row in lines.groupBy("file").agg(F.collect_list("key").alias("keys")).collect():
+    files = lines.groupBy("file").agg(F.collect_list("key").alias("keys")).collect()
+    assert len(files) == 8
+    for row in files:
         assert row.keys == sorted(row.keys, key=lambda k: k.encode())
+    keys = [k for row in files for k in row.keys]
+    assert len(keys) == len(set(keys))
