@@ -104,28 +104,51 @@ def _step1c(x: Column) -> Column:
     return F.when(ends_y & _drop(x, 1).rlike(HAS_VOWEL), F.concat(_drop(x, 1), F.lit("i"))).otherwise(x)
 
 
+def _by_last_letter(x: Column, suffixes: list[str], branch: Callable[[str], Column],
+                    test: Callable[[str], Column] | None = None) -> Column:
+    """First matching suffix's `branch`, or `x`; suffixes are tried longest first.
+
+    The suffixes are grouped by their last letter, which a word matches for
+    one group at most, so a word is tested against one group's suffixes
+    instead of all of them. Higher-order functions evaluate expressions one
+    node at a time, so fewer tests make the stemmer markedly faster.
+    """
+    test = test or x.endswith
+    groups: dict[str, list[str]] = {}
+    for suffix in _longest_first(suffixes):
+        groups.setdefault(suffix[-1], []).append(suffix)
+    out = None
+    for last, members in groups.items():
+        inner = None
+        for suffix in members:
+            inner = F.when(test(suffix), branch(suffix)) if inner is None else inner.when(test(suffix), branch(suffix))
+        inner = inner.otherwise(x)
+        out = F.when(x.endswith(last), inner) if out is None else out.when(x.endswith(last), inner)
+    return out.otherwise(x)
+
+
 def _replace_step(rules: list[tuple[str, str]], condition: str) -> Callable[[Column], Column]:
     table = dict(rules)
 
     def step(x: Column) -> Column:
-        out = None
-        for suffix in _longest_first(list(table)):
+        def branch(suffix: str) -> Column:
             stem = _drop(x, len(suffix))
-            branch = F.when(stem.rlike(condition), F.concat(stem, F.lit(table[suffix]))).otherwise(x)
-            out = F.when(x.endswith(suffix), branch) if out is None else out.when(x.endswith(suffix), branch)
-        return out.otherwise(x)
+            return F.when(stem.rlike(condition), F.concat(stem, F.lit(table[suffix]))).otherwise(x)
+
+        return _by_last_letter(x, list(table), branch)
 
     return step
 
 
 def _step4(x: Column) -> Column:
-    out = None
-    for suffix in _longest_first(STEP4_SUFFIXES):
+    def branch(suffix: str) -> Column:
         stem = _drop(x, len(suffix))
-        test = (x.endswith("sion") | x.endswith("tion")) if suffix == "ion" else x.endswith(suffix)
-        branch = F.when(stem.rlike(M_GT_1), stem).otherwise(x)
-        out = F.when(test, branch) if out is None else out.when(test, branch)
-    return out.otherwise(x)
+        return F.when(stem.rlike(M_GT_1), stem).otherwise(x)
+
+    def test(suffix: str) -> Column:
+        return (x.endswith("sion") | x.endswith("tion")) if suffix == "ion" else x.endswith(suffix)
+
+    return _by_last_letter(x, STEP4_SUFFIXES, branch, test)
 
 
 def _step5(x: Column) -> Column:
