@@ -126,26 +126,96 @@ def corpus_stats_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     return latest.select("num_docs", "total_length", "avg_doc_length")
 
 
+def _complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the `batch_id=<id>` folders under `path` whose write completed."""
+    fs, p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current_by_key(spark: SparkSession, work: str, key: str, upto: int | None = None) -> DataFrame | None:
+    """The latest row per `key` of a keyed update stream written by `run_keyed_updates`.
+
+    Reads the newest complete compacted base (at most batch `upto`) and only
+    the change folders after it, so the cost of a read is bounded by the
+    base plus the changes of at most `compact_every` batches.
+    """
+    bases = [b for b in _complete_batches(spark, f"{work}/base") if upto is None or b <= upto]
+    base_id = bases[-1] if bases else -1
+    changes = _latest_snapshot(spark, f"{work}/changes")
+    parts = []
+    if changes is not None:
+        newer = changes.where(F.col("batch_id") > base_id)
+        if upto is not None:
+            newer = newer.where(F.col("batch_id") <= upto)
+        parts.append(newer)
+    if bases:
+        base = spark.read.parquet(f"{work}/base/batch_id={base_id}")
+        parts.append(base.withColumn("batch_id", F.lit(base_id)))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in (key, "batch_id")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def run_keyed_updates(stream: DataFrame, work: str, key: str, checkpoint: str, compact_every: int) -> None:
+    """Run an update-mode aggregation keyed by `key`, keeping its current table readable.
+
+    Each micro-batch writes the rows it changed to `work/changes/batch_id=<id>`;
+    every `compact_every` batches the current table is also written to
+    `work/base/batch_id=<id>`. Both writes overwrite their own folder, so a
+    replayed batch rewrites the same output.
+    """
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            current = current_by_key(spark, work, key, upto=batch_id)
+            if current is not None:
+                current.write.mode("overwrite").parquet(f"{work}/base/batch_id={batch_id}")
+
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def term_document_frequency_stream(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    compact_every: int = 10,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-term document and collection counts kept up to date as records arrive.
 
     Counts are a streaming aggregation by term; each micro-batch writes the
-    terms it changed. The current table is, per term, the row of the latest
-    batch that changed it.
+    terms it changed, and every `compact_every` batches a compacted table of
+    all terms, so reading the current counts never scans the whole history.
     """
     work = work_dir or fresh_dir(spark, "term-frequency-stream")
-    records = table_stream(spark, tables_dir, "wiki_dump")
+    records = table_stream(spark, tables_dir, "wiki_dump", max_files_per_trigger=files_per_trigger)
     lengths = stream_lengths(records, _short_stop_words(spark, tables_dir))
     tf = P.term_frequencies(lengths, ["record_id"])
     counts = P.term_document_frequency(tf)
-    run_snapshots(counts, f"{work}/changes", f"{work}/checkpoint", "update")
-    changes = _latest_snapshot(spark, f"{work}/changes")
-    if changes is None:
+    run_keyed_updates(counts, work, "term", f"{work}/checkpoint", compact_every)
+    current = current_by_key(spark, work, "term")
+    if current is None:
         return spark.createDataFrame([], "term string, doc_freq bigint, coll_freq bigint")
-    latest = changes.groupBy("term").agg(F.max_by(F.struct("doc_freq", "coll_freq"), "batch_id").alias("c"))
-    return latest.select("term", "c.doc_freq", "c.coll_freq")
+    return current.select("term", "doc_freq", "coll_freq")
 
 
 def revision_epoch_stream(

@@ -68,3 +68,18 @@ def test_restart_from_checkpoint(spark, small_tables, scratch):
     assert as_multiset(again.collect()) == as_multiset(lengths.collect())
     assert as_multiset(stats.collect()) == as_multiset(dump.corpus_stats(spark, small_tables).collect())
     assert as_multiset(terms.collect()) == as_multiset(dump.term_document_frequency(spark, small_tables).collect())
+
+
+def test_term_counts_read_from_compacted_base_and_later_changes(spark, small_tables, scratch):
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    _stage(small_tables, staged, 5)
+    work = os.path.join(scratch, "terms")
+    # One file per micro-batch and a base every two batches: bases after
+    # batches 1 and 3, and batch 4's changes on top of the second base.
+    terms = jobs.term_document_frequency_stream(spark, staged, work, compact_every=2, files_per_trigger=1)
+    assert sorted(os.listdir(os.path.join(work, "base"))) == ["batch_id=1", "batch_id=3"]
+    want = as_multiset(dump.term_document_frequency(spark, small_tables).collect())
+    assert as_multiset(terms.collect()) == want
+    base = spark.read.parquet(os.path.join(work, "base", "batch_id=3"))
+    assert base.count() > 0
