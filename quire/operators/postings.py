@@ -4,8 +4,9 @@ A record's term vector is computed inside its own row: its kept tokens are
 stemmed, sorted and run-length counted with higher-order functions. Term
 frequencies are therefore a plain `inline` of that vector and need no
 shuffle, however a corpus is partitioned; the only shuffles are the per-term
-aggregations that build the index, and those aggregate partially on the map
-side first.
+aggregations. Counts aggregate partially on the map side first; posting lists,
+which no partial step can shrink, are built once after a hash exchange on the
+term.
 """
 
 from __future__ import annotations
@@ -80,12 +81,23 @@ def term_frequencies_from_vectors(vectors: DataFrame, keys: list[str], terms: st
     return vectors.select(*keys, F.inline(terms))
 
 
+def by_term(tf: DataFrame) -> DataFrame:
+    """Term frequencies hash-partitioned on `term`, ready for `inverted_index`.
+
+    A partial posting list built on the map side holds as many entries as
+    its input, so it saves no network and only adds memory and sorting work
+    there; with the exchange first, each list is built once, after it.
+    """
+    return tf.repartition("term")
+
+
 def inverted_index(tf: DataFrame) -> DataFrame:
     """One posting list per term: `term, postings array<struct<doc_name, tf>>`.
 
     Entries are ordered by tf descending, then name ascending by UTF-8 bytes.
-    Lists are collected partially on the map side, then merged per term; a
-    term's whole list is one value, so one list must fit in a task's memory
+    Pass `by_term(tf)` (or another frame hash-partitioned on `term`) so the
+    lists are built after the exchange instead of partially on the map side.
+    A term's whole list is one value, so one list must fit in a task's memory
     (`ranked_postings` is the flat form for lists that do not).
     """
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("tf")).alias("neg_tf"), F.col("doc_name"))))
@@ -117,8 +129,8 @@ def ranked_postings(tf: DataFrame, key: str = "record_id", method: str = "range"
 
     `method="range"` splits hot terms: the postings are range-partitioned on
     the whole sort key, so one term's rows may span many partitions; each
-    partition ranks its share of a term locally, and a small table of per
-    (term, partition) counts gives every share its offset. The partitioned
+    partition ranks its share of a term locally, and a table with at most one
+    row per partition gives every continued share its offset. The partitioned
     postings are checkpointed once (to the session's checkpoint folder), so
     both passes see the same split. No task ever holds more than its range of
     one term. `method="window"` ranks each term in one task with a window,

@@ -71,7 +71,7 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One posting list per term, most frequent records first."""
-    return P.inverted_index(term_frequencies(spark, tables_dir))
+    return P.inverted_index(P.by_term(term_frequencies(spark, tables_dir)))
 
 
 def postings_text(spark: SparkSession, tables_dir: str) -> DataFrame:

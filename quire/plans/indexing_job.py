@@ -170,7 +170,7 @@ def build_index_tables(
         lengths.write.mode("errorifexists").saveAsTable(lengths_table)
         got = seen.get
         log.warning("%d malformed records counted as empty documents", got["malformed"])
-        index = P.inverted_index(P.term_frequencies_from_vectors(docs, ["doc_name"]))
+        index = P.inverted_index(P.by_term(P.term_frequencies_from_vectors(docs, ["doc_name"])))
         index.write.mode("errorifexists").saveAsTable(index_table)
     finally:
         docs.unpersist()

@@ -31,7 +31,7 @@ def snippet_postings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     kept = analyse_text(rows, stop_list(spark, tables_dir), text="body")
     tf = P.term_frequencies(kept, ["snippet_id", "doc_name"])
-    return P.format_postings(P.inverted_index(tf))
+    return P.format_postings(P.inverted_index(P.by_term(tf)))
 
 
 # Reference SQL for DuckDB over the tables registered as views under their names.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.operators.postings import postings_line
+from quire.operators.postings import by_term, postings_line
 from quire.workspace import hadoop_path
 
 LENGTHS_DIR = "DocumentFrequencies"
@@ -59,7 +59,7 @@ def shard_by_term(tf: DataFrame, shards: int | None = None) -> DataFrame:
     aggregate needs no exchange of its own), so its partitions are already
     the output shards and the postings cross the network once.
     """
-    return tf.repartition(shards, "term") if shards else tf.repartition("term")
+    return tf.repartition(shards, "term") if shards else by_term(tf)
 
 
 def write_postings(
