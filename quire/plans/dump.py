@@ -151,7 +151,8 @@ def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tokens are matched against all lists in one join; Spark broadcasts the
     stop table when its measured size allows and falls back to a shuffle
-    join otherwise. Per-list counts aggregate partially before any exchange.
+    join otherwise. Per-list counts aggregate partially before any exchange;
+    the corpus-wide token total is one scalar subquery, computed once.
     """
     docs = spread(dump_records(spark, tables_dir))
     tokens = D.tokenize(D.clean_text(D.parse_documents(docs))).select("tokens")
@@ -162,20 +163,13 @@ def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("list_name")
         .agg(F.count(F.lit(1)).alias("removed"))
     )
-    total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("bigint").alias("removed"))
+    total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("bigint")).scalar()
     lists = entries.select("list_name").distinct()
     per_list = lists.join(removed, "list_name", "left").select(
-        "list_name", F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")
+        "list_name", F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"), total.alias("tokens")
     )
-    # The total is one extra row with a null name, spread to every list by a
-    # window over the handful of result rows.
-    both = per_list.unionByName(total.select(F.lit(None).cast("string").alias("list_name"), "removed"))
-    everything = Window.partitionBy(F.lit(0))
-    out = both.withColumn(
-        "tokens", F.max(F.when(F.col("list_name").isNull(), F.col("removed"))).over(everything)
-    ).where(F.col("list_name").isNotNull())
     share = F.when(F.col("tokens") > 0, F.col("removed") / F.col("tokens")).otherwise(F.lit(0.0))
-    return out.select("list_name", "tokens", "removed", share.cast("double").alias("share"))
+    return per_list.select("list_name", "tokens", "removed", share.cast("double").alias("share"))
 
 
 def malformed_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
