@@ -118,11 +118,11 @@ def hot_terms(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataF
 
     These are the posting lists that dominate one task in the per-term jobs,
     so this report tells a team where the index is skewed. The record count
-    is one number from a count of the table's rows, with no text work.
+    is one scalar subquery over the table's rows, with no text work.
     """
-    records = dump_records(spark, tables_dir).count()
+    records = dump_records(spark, tables_dir).agg(F.count(F.lit(1))).scalar()
     counts = term_document_frequency(spark, tables_dir)
-    rate = F.col("doc_freq") / F.lit(max(records, 1))
+    rate = F.col("doc_freq") / F.greatest(records, F.lit(1))
     return counts.where(rate > share).select("term", "doc_freq", rate.cast("double").alias("share"))
 
 

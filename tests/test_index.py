@@ -160,3 +160,17 @@ def test_hot_term_spans_partitions_and_keeps_ranks(spark):
     keys = [(-r.tf, r.doc_name, r.record_id) for r in ranked]
     assert keys == sorted(keys)
     assert [r.rank for r in ranked] == list(range(1, 3001))
+
+
+def test_range_split_over_many_partitions_equals_window(spark):
+    # Made-up postings: one term spread over most of 64 range partitions,
+    # with ties on tf and name, between smaller terms.
+    rows = [("hot", i, f"n{i % 5}", 1 + i % 2) for i in range(400)]
+    rows += [(f"t{i % 9}", 1000 + i, "x", 1) for i in range(30)] + [("zz", 5000, "y", 3)]
+    tf = spark.createDataFrame(rows, "term string, record_id long, doc_name string, tf long")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        split = as_multiset(P.ranked_postings(tf).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert split == as_multiset(P.ranked_postings(tf, method="window").collect())
