@@ -1,7 +1,7 @@
 """Record parsing, cleaning, tokenising and stop-word removal.
 
 All of these are narrow, per-row operators: they add columns, need no shuffle
-and pipeline into the scan's whole-stage code. Extra columns of the input are
+and fuse into the scan's whole-stage code. Extra columns of the input are
 carried through, so a caller can keep keys such as `dump_file`.
 """
 
