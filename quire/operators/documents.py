@@ -16,6 +16,11 @@ from quire.functions import text as T
 # lookup; a longer one goes through an exact join.
 INLINE_STOP_WORDS = 10_000
 
+# A longer list of up to this many distinct words (a few tens of MB) is
+# broadcast to the join; past it the join shuffles, and adaptive execution
+# splits the partitions of very frequent tokens.
+BROADCAST_STOP_WORDS = 2_000_000
+
 
 def parse_documents(records: DataFrame, value: str = "value") -> DataFrame:
     """Add `doc_name` and the raw `body` of each `[[Title]] body` record."""
@@ -64,7 +69,8 @@ def remove_stopwords(
     A short list is applied in-row. A list longer than `limit` is applied by
     a join: each row gets its own id and explodes into its tokens with their
     positions (an empty row keeps one null token), the tokens are marked by a
-    left join with the stop list, and the survivors are regrouped by row id.
+    left join with the stop list (broadcast when its counted size is at most
+    `BROADCAST_STOP_WORDS`), and the survivors are regrouped by row id.
     The row's other columns travel only with its first token. Rows need no
     key, so repeated identical rows stay separate.
     """
@@ -78,6 +84,8 @@ def remove_stopwords(
         "_row", "_doc", F.posexplode_outer(F.col("_doc").getField(tokens)).alias("pos", "token")
     ).withColumn("_doc", F.when(first, F.col("_doc")))
     stop = stopwords.select(F.col("word").alias("token")).distinct().withColumn("_stop", F.lit(True))
+    if stop.limit(BROADCAST_STOP_WORDS + 1).count() <= BROADCAST_STOP_WORDS:
+        stop = F.broadcast(stop)
     survivor = F.col("token").isNotNull() & F.col("_stop").isNull()
     grouped = (
         exploded.join(stop, "token", "left")

@@ -79,6 +79,12 @@ def test_long_stop_list_join_path_matches_inline(spark):
     assert _kept(spark, STOP, limit=1) == _kept(spark, STOP)
 
 
+def test_long_stop_list_shuffle_join_matches_inline(spark, monkeypatch):
+    # A zero broadcast bound makes the long-list join shuffle instead of broadcasting.
+    monkeypatch.setattr(D, "BROADCAST_STOP_WORDS", 0)
+    assert _kept(spark, STOP, limit=1) == _kept(spark, STOP)
+
+
 def test_stop_words_are_exact(spark):
     kept = _kept(spark, ["The", " the", "cat ", "don't", ""])
     assert kept[7] == ["the", "the", "the"]
