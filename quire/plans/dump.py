@@ -149,17 +149,18 @@ def stem_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each stop list, how many of the dump's tokens it removes.
 
-    Tokens are matched against all lists in one join; Spark broadcasts the
-    stop table when its measured size allows and falls back to a shuffle
-    join otherwise. Per-list counts aggregate partially before any exchange;
+    Tokens are matched against all lists in one join; the stop entries are
+    broadcast when their counted size is within `BROADCAST_STOP_WORDS`, and
+    the join shuffles otherwise. Per-list counts aggregate partially before any exchange;
     the corpus-wide token total is one scalar subquery, computed once.
     """
     docs = spread(dump_records(spark, tables_dir))
     tokens = D.tokenize(D.clean_text(D.parse_documents(docs))).select("tokens")
     entries = read_table(spark, tables_dir, "stop_entries").select("list_name", "word").distinct()
+    bounded = entries.limit(D.BROADCAST_STOP_WORDS + 1).count() <= D.BROADCAST_STOP_WORDS
     removed = (
         tokens.select(F.explode("tokens").alias("word"))
-        .join(entries, "word")
+        .join(F.broadcast(entries) if bounded else entries, "word")
         .groupBy("list_name")
         .agg(F.count(F.lit(1)).alias("removed"))
     )
