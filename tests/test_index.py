@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quire.operators import documents as D
@@ -174,3 +176,29 @@ def test_range_split_over_many_partitions_equals_window(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert split == as_multiset(P.ranked_postings(tf, method="window").collect())
+
+
+# Made-up postings: terms weighted toward one hot term, names with ties and a
+# non-ASCII name, small frequencies so ties on tf are common.
+POSTING = st.tuples(
+    st.sampled_from(["hot", "hot", "hot", "hot", "a", "b", "é"]),
+    st.sampled_from(["n1", "n10", "n9", "N", "ü", ""]),
+    st.integers(min_value=1, max_value=3),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(POSTING, min_size=1, max_size=300), parts=st.integers(min_value=2, max_value=24))
+def test_range_split_ranks_match_a_sorted_model(spark, rows, parts):
+    data = [(term, i, name, tf) for i, (term, name, tf) in enumerate(rows)]
+    tf = spark.createDataFrame(data, "term string, record_id long, doc_name string, tf long")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = {(r.term, r.record_id): r.rank for r in P.ranked_postings(tf).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {}
+    for term in {t for t, _, _, _ in data}:
+        ordered = sorted((r for r in data if r[0] == term), key=lambda r: (-r[3], r[2].encode(), r[1]))
+        want.update({(term, r[1]): k for k, r in enumerate(ordered, start=1)})
+    assert got == want
