@@ -83,3 +83,8 @@ def test_term_counts_read_from_compacted_base_and_later_changes(spark, small_tab
     assert as_multiset(terms.collect()) == want
     base = spark.read.parquet(os.path.join(work, "base", "batch_id=3"))
     assert base.count() > 0
+    # A rerun on the same checkpoint with nothing new writes nothing and reads the same counts.
+    again = jobs.term_document_frequency_stream(spark, staged, work, compact_every=2, files_per_trigger=1)
+    assert sorted(os.listdir(os.path.join(work, "base"))) == ["batch_id=1", "batch_id=3"]
+    assert len([d for d in os.listdir(os.path.join(work, "changes")) if d.startswith("batch_id=")]) == 5
+    assert as_multiset(again.collect()) == want
