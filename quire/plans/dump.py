@@ -149,25 +149,30 @@ def stem_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each stop list, how many of the dump's tokens it removes.
 
-    Tokens are matched against all lists in one join; the stop entries are
-    broadcast when their counted size is within `BROADCAST_STOP_WORDS`, and
-    the join shuffles otherwise. Per-list counts aggregate partially before any exchange;
-    the corpus-wide token total is one scalar subquery, computed once.
+    One pass over the tokens: each token looks up the lists holding it (one
+    join with the stop entries grouped by word, broadcast when their counted
+    size is within `BROADCAST_STOP_WORDS`) and counts once toward the total
+    (a null key) and once for each of those lists. The counts aggregate
+    partially to at most one row per list per task, and the total is read
+    back from that same aggregate as a scalar subquery.
     """
     docs = spread(dump_records(spark, tables_dir))
     tokens = D.tokenize(D.clean_text(D.parse_documents(docs))).select("tokens")
     entries = read_table(spark, tables_dir, "stop_entries").select("list_name", "word").distinct()
     bounded = entries.limit(D.BROADCAST_STOP_WORDS + 1).count() <= D.BROADCAST_STOP_WORDS
-    removed = (
+    lists_by_word = entries.groupBy("word").agg(F.collect_set("list_name").alias("lists"))
+    keys = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("lists", F.array().cast("array<string>")))
+    counts = (
         tokens.select(F.explode("tokens").alias("word"))
-        .join(F.broadcast(entries) if bounded else entries, "word")
+        .join(F.broadcast(lists_by_word) if bounded else lists_by_word, "word", "left")
+        .select(F.explode(keys).alias("list_name"))
         .groupBy("list_name")
-        .agg(F.count(F.lit(1)).alias("removed"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("bigint")).scalar()
+    total = counts.where(F.col("list_name").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     lists = entries.select("list_name").distinct()
-    per_list = lists.join(removed, "list_name", "left").select(
-        "list_name", F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"), total.alias("tokens")
+    per_list = lists.join(counts.where(F.col("list_name").isNotNull()), "list_name", "left").select(
+        "list_name", total.alias("tokens"), F.coalesce("n", F.lit(0)).cast("bigint").alias("removed")
     )
     share = F.when(F.col("tokens") > 0, F.col("removed") / F.col("tokens")).otherwise(F.lit(0.0))
     return per_list.select("list_name", "tokens", "removed", share.cast("double").alias("share"))
