@@ -202,3 +202,10 @@ def test_range_split_ranks_match_a_sorted_model(spark, rows, parts):
         ordered = sorted((r for r in data if r[0] == term), key=lambda r: (-r[3], r[2].encode(), r[1]))
         want.update({(term, r[1]): k for k, r in enumerate(ordered, start=1)})
     assert got == want
+
+
+def test_range_split_of_no_postings_is_empty(spark):
+    tf = spark.createDataFrame([], "term string, record_id long, doc_name string, tf long")
+    ranked = P.ranked_postings(tf)
+    assert ranked.columns == ["term", "record_id", "doc_name", "tf", "rank"]
+    assert ranked.count() == 0
