@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from quire.plans import dump, revisions, snippets
@@ -50,3 +51,13 @@ def test_length_quantiles_within_one_percent_of_rank(spark, tables):
         ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
         target = q * n
         assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_stopword_share_of_an_empty_dump(spark, tables, scratch):
+    empty = pq.read_table(os.path.join(tables, "wiki_dump.parquet")).slice(0, 0)
+    pq.write_table(empty, os.path.join(scratch, "wiki_dump.parquet"))
+    stops = pq.read_table(os.path.join(tables, "stop_entries.parquet"))
+    pq.write_table(stops, os.path.join(scratch, "stop_entries.parquet"))
+    rows = dump.stopword_share(spark, scratch).collect()
+    assert sorted(r.list_name for r in rows) == sorted(set(stops.column("list_name").to_pylist()))
+    assert all((r.tokens, r.removed, r.share) == (0, 0, 0.0) for r in rows)
