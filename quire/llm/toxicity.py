@@ -67,7 +67,7 @@ def select_features(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -
     return chosen[surprise[chosen] > 25]
 
 
-def fit_ordinal(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps: int = 400, shrink: float = 1e-3) -> OrdinalModel:
+def fit_ordinal(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, steps: int = 800, shrink: float = 1e-5) -> OrdinalModel:
     """Maximum likelihood of the cumulative-link model, by gradient steps of adapted size."""
     n, n_grades = len(grades), int(grades.max(initial=0)) + 1
     used, column = np.unique(feature, return_inverse=True)
