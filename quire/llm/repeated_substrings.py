@@ -10,9 +10,10 @@ smallest hash among its `ANCHOR`-byte substrings. Equal windows have equal
 anchors, and neighbouring windows mostly share one, so a document is a short
 list of runs of windows with the same anchor. The first shuffle finds anchors
 that two documents hold, with a few bytes for each run; the second takes the
-bytes of only those runs to the task that sorts them. Equal runs of one batch
-are settled inside it and sent once, so that a passage held by many documents
-does not gather in one task.
+bytes of only those runs to the task that sorts them. Whole copies of a text
+are found by a digest beforehand and take no part. Equal runs of one batch are
+settled inside it and sent once, so that a passage held by many documents does
+not gather in one task.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from quire.llm.tables import read_table
+from quire.llm.tables import read_table, stored
 from quire.llm.text_arrays import SpanHashes, list_array, slices, text_bytes
 
-ANCHOR = 20
+ANCHOR = 16
 SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("length", LongType())]))
 
 
@@ -101,14 +102,11 @@ def _shared_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
             ids = batch["doc_id"].to_numpy()
             owner, starts, _, anchor = anchor_runs(*text_bytes(batch["text"]), length)
             run = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            order = np.lexsort((owner, anchor))
-            owner, anchor, run = owner[order], anchor[order], run[order]
-            first = np.ones(len(anchor), bool)
-            first[1:] = anchor[1:] != anchor[:-1]
-            group = np.cumsum(first) - 1
-            shared = (_smallest(group, ids[owner]) != -_smallest(group, -ids[owner])) if len(group) else first
-            open_runs = first | ~shared  # the others are settled here, and only on their way to their document
-            shard = np.where(open_runs, anchor % np.uint64(shards), np.arange(len(run)) % shards).astype(np.int64)
+            _, lead, group = np.unique(anchor, return_index=True, return_inverse=True)
+            shared = (_smallest(group, ids[owner]) != -_smallest(group, -ids[owner])) if len(group) else group == 0
+            open_runs = ~shared  # the others are settled here, and only on their way to their document
+            open_runs[lead] = True
+            shard = np.where(open_runs, anchor % np.uint64(shards), owner % shards).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             shard, tag = shard[order], (anchor // np.uint64(shards)).astype(np.uint32)[order]
             numbers, bounds = np.unique(shard, return_index=True)
@@ -148,7 +146,7 @@ def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
             owner, starts, counts, anchor = anchor_runs(data, offsets, length)
             first = np.searchsorted(owner, np.arange(len(ids) + 1))
             asked = batch["runs"]
-            wanted = asked.flatten().to_numpy() + np.repeat(first[:-1], pc.list_value_length(asked).to_numpy())
+            wanted = asked.flatten().to_numpy() + np.repeat(first[:-1], pc.fill_null(pc.list_value_length(asked), 0).to_numpy())
             chosen = np.zeros(len(owner) + 1, bool)
             chosen[np.minimum(wanted, len(owner))] = True
             chosen = np.flatnonzero(chosen[:-1])
@@ -157,14 +155,17 @@ def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
             strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(bounds), pa.py_buffer(spans)])
             codes = pc.dictionary_encode(strings).indices.to_numpy()
             settled = ids[owner] > _smallest(codes, ids[owner])
-            shard = np.where(settled, np.arange(len(settled)) % shards, anchor % np.uint64(shards))
+            joined = np.zeros(len(owner), bool)  # settled runs that only prolong the one before
+            joined[1:] = settled[1:] & settled[:-1] & (starts[1:] == starts[:-1] + counts[:-1])
+            rows = np.flatnonzero(~joined)
+            shard = np.where(settled, owner % shards, anchor % np.uint64(shards))[rows]
             yield pa.RecordBatch.from_arrays([
                 pa.array(shard.astype(np.int32)),
-                pa.array(ids[owner]),
-                pa.array(starts - offsets[owner]),
-                pa.array(counts),
-                pa.array(anchor.view(np.int64)),
-                pc.if_else(pa.array(settled), None, strings).cast(pa.binary()),
+                pa.array(ids[owner[rows]]),
+                pa.array(starts[rows] - offsets[owner[rows]]),
+                pa.array(np.add.reduceat(counts, rows) if len(rows) else counts),
+                pa.array(anchor[rows].view(np.int64)),
+                pc.if_else(pa.array(settled[rows]), None, strings.take(pa.array(rows))).cast(pa.binary()),
             ], ["shard", "doc_id", "start", "count", "anchor", "bytes"])
 
     def sort(table: pa.Table) -> pa.Table:
@@ -197,12 +198,19 @@ def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
         }
         return pa.concat_tables([settled, pa.table({k: pa.array(v, pa.int64()) for k, v in parts.items()})])
 
-    asked = docs.join(_shared_runs(docs, length, shards), "doc_id")
+    asked = docs.join(_shared_runs(docs, length, shards), "doc_id", "left")  # an outer join reads the same shuffled texts as the others
     rows = asked.select("doc_id", "text", "runs").mapInArrow(bytes_of_runs, "shard int, doc_id long, start long, count long, anchor long, bytes binary")
     removed = rows.groupBy("shard").applyInArrow(sort, "doc_id long, start long, count long")
     return removed.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
 
+def _later_copies(docs: DataFrame, length: int) -> DataFrame:
+    """`(doc_id, copied)`: documents whose whole text of `length` bytes or more has a smaller id too."""
+    digests = docs.where(F.octet_length("text") >= length).select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+    firsts = digests.groupBy("h1", "h2").agg(F.min("doc_id").alias("copied"), F.max("doc_id").alias("last")).where("copied < last")
+    return digests.join(firsts, ["h1", "h2"]).where("doc_id > copied").groupBy("doc_id").agg(F.min("copied").alias("copied"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove what `docs(doc_id, text, ...)` repeat from documents with smaller ids.
 
@@ -216,7 +224,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     shards = 16 * max(8, docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = docs.join(_removed_windows(texts, length, shards), "doc_id", "left")
+    copies = stored(_later_copies(texts, length), "copies")
+    single = texts.join(copies, "doc_id", "left").where("copied is null").drop("copied")
+    found = docs.join(copies, "doc_id", "left").join(_removed_windows(single, length, shards), "doc_id", "left")
+    is_copy = F.col("copied").isNotNull()
+    whole = F.octet_length("text").cast("long") - (length - 1)
+    found = found.withColumn("starts", F.when(is_copy, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")))
+    found = found.withColumn("counts", F.when(is_copy, F.array(whole)).otherwise(F.col("counts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
