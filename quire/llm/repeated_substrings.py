@@ -137,7 +137,7 @@ def _shared_runs(docs: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """`(doc_id, starts, counts)`: runs of windows that also start in a document with a smaller id."""
+    """`(doc_id, starts, counts)`: runs of windows of `docs(doc_id, text, copied)` that a smaller id has too."""
 
     def bytes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -164,9 +164,9 @@ def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 pa.array(ids[owner[rows]]),
                 pa.array(starts[rows] - offsets[owner[rows]]),
                 pa.array(np.add.reduceat(counts, rows) if len(rows) else counts),
-                pa.array(anchor[rows].view(np.int64)),
+                pa.array((anchor[rows] // np.uint64(shards)).astype(np.uint32).view(np.int32)),
                 pc.if_else(pa.array(settled[rows]), None, strings.take(pa.array(rows))).cast(pa.binary()),
-            ], ["shard", "doc_id", "start", "count", "anchor", "bytes"])
+            ], ["shard", "doc_id", "start", "count", "tag", "bytes"])
 
     def sort(table: pa.Table) -> pa.Table:
         open_rows = pc.is_valid(table["bytes"])
@@ -174,12 +174,12 @@ def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
         table = table.filter(open_rows).combine_chunks()
         if not len(table):
             return settled
-        docs, starts, counts, anchor = (table[c].to_numpy() for c in ("doc_id", "start", "count", "anchor"))
+        docs, starts, counts, tag = (table[c].to_numpy() for c in ("doc_id", "start", "count", "tag"))
         strings = table["bytes"].combine_chunks()
         codes = pc.dictionary_encode(strings).indices.to_numpy()
         later = docs > _smallest(codes, docs)
         leads = np.flatnonzero(~later)
-        _, group, sizes = np.unique(anchor[leads], return_inverse=True, return_counts=True)
+        _, group, sizes = np.unique(tag[leads], return_inverse=True, return_counts=True)
         leads, group = leads[sizes[group] > 1], group[sizes[group] > 1]
         kept = strings.take(pa.array(leads)).cast(pa.large_binary())
         bounds = np.frombuffer(kept.buffers()[1], np.int64)[: len(leads) + 1]
@@ -198,8 +198,9 @@ def _removed_windows(docs: DataFrame, length: int, shards: int) -> DataFrame:
         }
         return pa.concat_tables([settled, pa.table({k: pa.array(v, pa.int64()) for k, v in parts.items()})])
 
-    asked = docs.join(_shared_runs(docs, length, shards), "doc_id", "left")  # an outer join reads the same shuffled texts as the others
-    rows = asked.select("doc_id", "text", "runs").mapInArrow(bytes_of_runs, "shard int, doc_id long, start long, count long, anchor long, bytes binary")
+    shared = _shared_runs(docs.where("copied is null").select("doc_id", "text"), length, shards)
+    asked = docs.join(shared, "doc_id", "left")  # with these columns and an outer join, it shares the caller's shuffle of the texts
+    rows = asked.select("doc_id", "text", "copied", "runs").mapInArrow(bytes_of_runs, "shard int, doc_id long, start long, count long, tag int, bytes binary")
     removed = rows.groupBy("shard").applyInArrow(sort, "doc_id long, start long, count long")
     return removed.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
@@ -225,8 +226,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     shards = 16 * max(8, docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     copies = stored(_later_copies(texts, length), "copies")
-    single = texts.join(copies, "doc_id", "left").where("copied is null").drop("copied")
-    found = docs.join(copies, "doc_id", "left").join(_removed_windows(single, length, shards), "doc_id", "left")
+    marked = docs.join(copies, "doc_id", "left")
+    removed = _removed_windows(marked.select(F.col("doc_id").cast("long"), "text", "copied"), length, shards)
+    found = marked.join(removed, "doc_id", "left")
     is_copy = F.col("copied").isNotNull()
     whole = F.octet_length("text").cast("long") - (length - 1)
     found = found.withColumn("starts", F.when(is_copy, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")))
