@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from quire.llm.text_arrays import text_bytes
 
-CACHED_BYTES = 60_000_000  # a worker forgets its pieces beyond this size
+CACHED_BYTES = 250_000_000  # a worker forgets its pieces beyond this size
 
 _VISIBLE = np.zeros(256, bool)  # ASCII characters that no tokenizer takes for white space or control
 _VISIBLE[0x21:0x7F] = True
