@@ -39,7 +39,8 @@ class OrdinalModel:
 
     def above(self, scores: np.ndarray) -> np.ndarray:
         """P(grade > k) for each score and each k."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(self.thresholds - scores[:, None]))
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
