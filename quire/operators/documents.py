@@ -92,7 +92,7 @@ def remove_stopwords(
         .groupBy("_row")
         .agg(
             F.first("_doc", ignorenulls=True).alias("_doc"),
-            F.array_sort(F.collect_list(F.when(survivor, F.struct("pos", "token")))).alias("_kept"),
+            F.sort_array(F.collect_list(F.when(survivor, F.struct("pos", "token")))).alias("_kept"),
         )
     )
     return grouped.select("_doc.*", F.transform("_kept", lambda s: s["token"]).alias(out))

@@ -59,7 +59,7 @@ def term_vector(kept: Column | str) -> Column:
     of tokens. An empty or null array gives an empty vector.
     """
     k = F.coalesce(F.col(kept) if isinstance(kept, str) else kept, F.array().cast("array<string>"))
-    return _run_lengths(F.array_sort(F.transform(k, porter_stem)))
+    return _run_lengths(F.sort_array(F.transform(k, porter_stem)))
 
 
 def term_vectors(docs: DataFrame, kept: str = "kept", out: str = "terms") -> DataFrame:
@@ -100,7 +100,7 @@ def inverted_index(tf: DataFrame) -> DataFrame:
     A term's whole list is one value, so one list must fit in a task's memory
     (`ranked_postings` is the flat form for lists that do not).
     """
-    ordered = F.array_sort(F.collect_list(F.struct((-F.col("tf")).alias("neg_tf"), F.col("doc_name"))))
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("tf")).alias("neg_tf"), F.col("doc_name"))))
     return tf.groupBy("term").agg(ordered.alias("_p")).select(
         "term",
         F.transform("_p", lambda p: F.struct(p["doc_name"].alias("doc_name"), (-p["neg_tf"]).alias("tf"))).alias(

@@ -141,7 +141,7 @@ def stem_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms reached from two or more distinct kept tokens."""
     stems = stem_tokens(spark, tables_dir)
     grouped = stems.groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_tokens"), F.array_sort(F.collect_list("token")).alias("tokens")
+        F.count(F.lit(1)).alias("n_tokens"), F.sort_array(F.collect_list("token")).alias("tokens")
     )
     return grouped.where(F.col("n_tokens") >= 2)
 

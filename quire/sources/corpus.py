@@ -33,10 +33,11 @@ def read_corpus(spark: SparkSession, paths: str | list[str], delimiter: str = RE
 def read_stopwords(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Stop-list files as `list_name, word`, one row per distinct line of a file.
 
-    Lines are taken verbatim: not trimmed and not lower-cased, and an empty
-    line is the empty word. `list_name` is the file's base name.
+    Lines end at a newline and are taken verbatim: not trimmed, not lower-cased
+    and with their carriage returns; an empty line is the empty word.
+    `list_name` is the file's base name.
     """
-    raw = spark.read.text(paths)
+    raw = spark.read.option("lineSep", "\n").text(paths)
     return raw.select(F.col("_metadata.file_name").alias("list_name"), F.col("value").alias("word")).distinct()
 
 

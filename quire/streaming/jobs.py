@@ -32,13 +32,14 @@ def table_stream(
     """Stream the files of table `name` as they appear, oldest first.
 
     A table stored as a folder is watched as a folder; a single file is read
-    through a glob on its name, since a stream source needs a folder or a glob.
+    through a glob that matches its name alone, since a stream source needs a
+    folder or a glob. A file counts as new however old it is.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema: StructType = read_table(spark, tables_dir, name).schema
     fs, p = hadoop_path(spark, path)
-    source = path if fs.getFileStatus(p).isDirectory() else f"{path}*"
-    reader = spark.readStream.schema(schema)
+    source = path if fs.getFileStatus(p).isDirectory() else f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -81,10 +82,10 @@ def run_snapshots(stream: DataFrame, path: str, checkpoint: str, mode: str) -> N
     query.awaitTermination()
 
 
-def _short_stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    words = D.stop_word_list(stop_list(spark, tables_dir))
+def _stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
+    words = D.stop_word_list(stop_list(spark, tables_dir), D.BROADCAST_STOP_WORDS)
     if words is None:
-        raise ValueError("a stop list for a stream must be short enough to apply in each row")
+        raise ValueError(f"a stop list for a stream may have {D.BROADCAST_STOP_WORDS} words at most")
     return words
 
 
@@ -95,7 +96,7 @@ def doc_lengths_stream(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """
     work = work_dir or fresh_dir(spark, "doc-lengths-stream")
     records = table_stream(spark, tables_dir, "wiki_dump")
-    lengths = stream_lengths(records, _short_stop_words(spark, tables_dir))
+    lengths = stream_lengths(records, _stop_words(spark, tables_dir))
     run_append(lengths.select("record_id", "doc_name", "doc_length"), f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
 
@@ -116,7 +117,7 @@ def corpus_stats_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     """
     work = work_dir or fresh_dir(spark, "corpus-stats-stream")
     records = table_stream(spark, tables_dir, "wiki_dump")
-    lengths = stream_lengths(records, _short_stop_words(spark, tables_dir))
+    lengths = stream_lengths(records, _stop_words(spark, tables_dir))
     running = P.with_mean(lengths.agg(*P.stats_columns()))
     run_snapshots(running, f"{work}/snapshots", f"{work}/checkpoint", "complete")
     snaps = _latest_snapshot(spark, f"{work}/snapshots")
@@ -208,7 +209,7 @@ def term_document_frequency_stream(
     """
     work = work_dir or fresh_dir(spark, "term-frequency-stream")
     records = table_stream(spark, tables_dir, "wiki_dump", max_files_per_trigger=files_per_trigger)
-    lengths = stream_lengths(records, _short_stop_words(spark, tables_dir))
+    lengths = stream_lengths(records, _stop_words(spark, tables_dir))
     tf = P.term_frequencies(lengths, ["record_id"])
     counts = P.term_document_frequency(tf)
     run_keyed_updates(counts, work, "term", f"{work}/checkpoint", compact_every)

@@ -53,3 +53,10 @@ def test_stop_list_lines_are_verbatim(spark, scratch):
         f.write("the\nThe\n the\n\tto\n\nthe\ndon't\n")
     got = sorted((r.list_name, r.word) for r in read_stopwords(spark, path).collect())
     assert got == sorted(("noisy", w) for w in ["the", "The", " the", "\tto", "", "don't"])
+
+
+def test_stop_words_keep_carriage_returns(spark, scratch):
+    path = os.path.join(scratch, "stop.txt")
+    with open(path, "wb") as f:
+        f.write(b"the\r\na\rb\n")
+    assert {r.word for r in read_stopwords(spark, path).collect()} == {"the\r", "a\rb"}

@@ -88,3 +88,26 @@ def test_term_counts_read_from_compacted_base_and_later_changes(spark, small_tab
     assert sorted(os.listdir(os.path.join(work, "base"))) == ["batch_id=1", "batch_id=3"]
     assert len([d for d in os.listdir(os.path.join(work, "changes")) if d.startswith("batch_id=")]) == 5
     assert as_multiset(again.collect()) == want
+
+
+def test_late_and_neighbouring_files(spark, small_tables, scratch):
+    """A file much older than those seen is read after a restart; a file beside a one-file table is not."""
+    folder = os.path.join(scratch, "old")
+    os.makedirs(folder)
+    _stage(small_tables, folder, 2)
+    late = os.path.join(folder, "wiki_dump.parquet", "part-001.parquet")
+    aside = os.path.join(scratch, "late.parquet")
+    os.rename(late, aside)
+    work = os.path.join(scratch, "late-work")
+    jobs.doc_lengths_stream(spark, folder, work)
+    os.rename(aside, late)
+    month_ago = os.path.getmtime(late) - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    want = as_multiset(dump.doc_lengths(spark, small_tables).collect())
+    assert as_multiset(jobs.doc_lengths_stream(spark, folder, work).collect()) == want
+
+    single = os.path.join(scratch, "single")
+    os.makedirs(single)
+    for name in ("wiki_dump.parquet", "wiki_dump.parquet.bak", "stop_entries.parquet"):
+        pq.write_table(pq.read_table(os.path.join(small_tables, name.removesuffix(".bak"))), os.path.join(single, name))
+    assert as_multiset(jobs.doc_lengths_stream(spark, single).collect()) == want
