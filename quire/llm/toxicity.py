@@ -24,7 +24,7 @@ from quire.llm.text_arrays import SpanHashes, find_words, slices, text_bytes
 N_FEATURES = 2**20
 PREFIXES = (4, 6)  # bytes of a word's start that are features of their own
 SELECTED = 4096  # features with a weight
-LABELLED = 20_000  # labelled texts that the model is fitted on at most
+LABELLED = 10_000  # labelled texts that the model is fitted on at most
 
 _BETWEEN = np.zeros(256, bool)  # a word is a run of letters, digits and apostrophes
 _BETWEEN[:0x80] = [not (chr(c).isalnum() or chr(c) == "'") for c in range(0x80)]
