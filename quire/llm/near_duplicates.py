@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from quire.llm.tables import connected, read_table, stored
+from quire.llm.tables import broadcast_if_small, connected, read_table, stored
 from quire.llm.text_arrays import list_array, mix, shingles, slices
 
 MISSED = 1e-6  # chance that no band of two texts at the threshold agrees
@@ -154,6 +154,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     members = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
+    members = broadcast_if_small(stored(members, "members"))  # spares a shuffle of all texts
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(members, "id").dropDuplicates(["id"])
     copies = shingle_sets(texts, n_words).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     paired = copies.select("id", "shingles", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

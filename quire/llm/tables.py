@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from quire.workspace import fresh_dir
 
 SALTS = 16
+BROADCAST_ROWS = 1_000_000  # narrow rows of one broadcast at most, some tens of MB
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,6 +24,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df`, a stored table of narrow rows, marked for broadcast if it has `BROADCAST_ROWS` rows at most."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def ranked_within(df: DataFrame, keys: list[str], tie: list[str], rank: str, spread_over: list[str] = ()) -> DataFrame:
     """Add `rank`, a gapless row number from 0 within `keys`, ordered by `spread_over` first.
 
