@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from quire.llm.text_arrays import text_bytes
 
-CACHED_BYTES = 250_000_000  # a worker forgets its pieces beyond this size
+CACHED_BYTES = 40_000_000  # of encoded pieces that a worker remembers at most, apart from those of one batch
 
 _VISIBLE = np.zeros(256, bool)  # ASCII characters that no tokenizer takes for white space or control
 _VISIBLE[0x21:0x7F] = True
@@ -52,17 +52,28 @@ class PieceTokenizer:
         self._tokenizer.encode_special_tokens = True
         self.largest_id = self._tokenizer.get_vocab_size() - 1
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._size = 0
 
+    def _remember(self, piece: str, ids: bytes) -> None:
+        self._known[piece] = ids
+        self._size += len(piece) + len(ids) + 150
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        if self._size > CACHED_BYTES:
-            self._known, self._size = {}, 0
-        new = [p for p in pieces if p not in self._known]
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
+        """The ids of distinct pieces; those not met for a while are forgotten."""
+        if self._size > CACHED_BYTES // 2:
+            self._older, self._known, self._size = self._known, {}, 0
+        new = []
+        for piece in pieces:
+            if piece not in self._known:
+                if piece in self._older:
+                    self._remember(piece, self._older[piece])
+                else:
+                    new.append(piece)
+        for start in range(0, len(new), 2_000):
+            part = new[start : start + 2_000]
             for piece, encoded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[piece] = ids = np.array(encoded.ids, np.uint32).tobytes()
-                self._size += len(piece) + len(ids) + 150
+                self._remember(piece, np.array(encoded.ids, np.uint32).tobytes())
         return [self._known[p] for p in pieces]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
