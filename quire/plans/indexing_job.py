@@ -1,9 +1,9 @@
 """The whole indexing job: corpus and stop list in, lengths, postings and statistics out.
 
 One scan of the corpus feeds every output. The analysed documents (name,
-length and term vector per record) are persisted once and each output is a
-separate write from them; the corpus statistics ride along with the lengths
-write through `observe`, so they cost no extra pass.
+length and term vector per record, and the text of malformed ones) are
+persisted once; each output is a separate write from them, and the corpus
+statistics are an aggregate over them.
 
 Each output part is written into a fresh attempt folder and renamed into
 place when complete. A rerun with `resume=True` keeps the parts that were
@@ -17,7 +17,7 @@ import logging
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import malformed_reason
@@ -41,13 +41,24 @@ class StopAfter(Exception):
 
 
 def analysed_documents(records: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """`record_id, dump_file, doc_name, doc_length, terms, reason` of every record.
+    """`record_id, dump_file, doc_name, doc_length, terms, reason, malformed` of every record.
 
     `reason` is null for well-formed records and names the defect of the
-    others, which still count as empty documents.
+    others, which still count as empty documents; `malformed` is their text.
     """
-    docs = D.doc_lengths(D.analyse(records.withColumn("reason", malformed_reason("value")), stopwords))
-    return P.term_vectors(docs).select("record_id", "dump_file", "doc_name", "doc_length", "terms", "reason")
+    records = records.withColumn("reason", malformed_reason("value"))
+    records = records.withColumn("malformed", F.when(F.col("reason").isNotNull(), F.col("value")))
+    docs = P.term_vectors(D.doc_lengths(D.analyse(records, stopwords)))
+    return docs.select("record_id", "dump_file", "doc_name", "doc_length", "terms", "reason", "malformed")
+
+
+def _malformed(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("reason").isNotNull()).select("dump_file", F.col("malformed").alias("value"), "reason")
+
+
+def _stats(docs: DataFrame) -> tuple[int, int, int]:
+    row = docs.agg(*P.stats_columns()).first()
+    return _stats_row(row["num_docs"], row["total_length"])
 
 
 def _commit(spark: SparkSession, output: str, part: str, write) -> None:
@@ -71,8 +82,7 @@ def _stats_from_lines(spark: SparkSession, path: str) -> tuple[int, int, int]:
     lengths = S.read_lines(spark, path).select(
         F.element_at(F.split("line", "\t"), -1).cast("bigint").alias("doc_length")
     )
-    row = lengths.agg(*P.stats_columns()).first()
-    return _stats_row(row["num_docs"], row["total_length"])
+    return _stats(lengths)
 
 
 def build_index(
@@ -112,19 +122,14 @@ def build_index(
     docs = analysed_documents(records, stop).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not done(MALFORMED_DIR):
-            bad = records.withColumn("reason", malformed_reason("value")).where(F.col("reason").isNotNull())
-            bad = bad.select("dump_file", "value", "reason")
-            _commit(spark, output, MALFORMED_DIR, lambda p: bad.write.json(p))
+            _commit(spark, output, MALFORMED_DIR, lambda p: _malformed(docs).write.json(p))
             log.info("malformed records reported under %s/%s", output, MALFORMED_DIR)
         checkpoint(MALFORMED_DIR)
 
         stats = None
         if not done(S.LENGTHS_DIR):
-            seen = Observation("corpus_stats")
-            observed = docs.observe(seen, *P.stats_columns())
-            _commit(spark, output, S.LENGTHS_DIR, lambda p: S.write_doc_lengths(observed, p, shards))
-            got = seen.get
-            stats = _stats_row(got["num_docs"], got["total_length"])
+            _commit(spark, output, S.LENGTHS_DIR, lambda p: S.write_doc_lengths(docs, p, shards))
+            stats = _stats(docs)
         checkpoint(S.LENGTHS_DIR)
 
         if not done(S.POSTINGS_DIR):
@@ -152,33 +157,33 @@ def build_index_tables(
     stopwords: DataFrame,
     lengths_table: str = "doc_lengths",
     index_table: str = "inverted_index",
+    malformed_table: str = "malformed_records",
 ) -> DataFrame:
-    """Index a table of records into two catalog tables; return the statistics row.
+    """Index a table of records into catalog tables; return the statistics row.
 
-    `records` needs `record_id` and `value`; `stopwords` needs `word`. The
-    lengths table gets `record_id, doc_name, doc_length` and the index table
-    `term, postings`. Fails before writing if either table exists.
+    `records` needs `record_id`, `dump_file` and `value`; `stopwords` needs
+    `word`. The lengths table gets `record_id, doc_name, doc_length`, the
+    index table `term, postings` and the malformed table the `dump_file,
+    value, reason` of records without a body. Fails before writing if any of
+    the tables exists.
     """
-    for table in (lengths_table, index_table):
+    for table in (lengths_table, index_table, malformed_table):
         if spark.catalog.tableExists(table):
             raise FileExistsError(f"table already exists: {table}")
     docs = analysed_documents(records, stopwords).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seen = Observation("corpus_stats")
-        malformed = F.count_if(F.col("reason").isNotNull()).alias("malformed")
-        lengths = docs.observe(seen, *P.stats_columns(), malformed).select("record_id", "doc_name", "doc_length")
+        _malformed(docs).write.mode("errorifexists").saveAsTable(malformed_table)
+        lengths = docs.select("record_id", "doc_name", "doc_length")
         lengths.write.mode("errorifexists").saveAsTable(lengths_table)
-        got = seen.get
-        log.warning("%d malformed records counted as empty documents", got["malformed"])
         index = P.inverted_index(P.by_term(P.term_frequencies_from_vectors(docs, ["doc_name"])))
         index.write.mode("errorifexists").saveAsTable(index_table)
+        return spark.createDataFrame([_stats(docs)], _STATS_SCHEMA)
     finally:
         docs.unpersist()
-    return spark.createDataFrame([_stats_row(got["num_docs"], got["total_length"])], _STATS_SCHEMA)
 
 
 def index_dump_into_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index `wiki_dump` into tables `doc_lengths` and `inverted_index` of a new database.
+    """Index `wiki_dump` into tables of a new database (see `build_index_tables`).
 
     The database is created under the session's shared checkpoint folder, so
     every run writes fresh tables.
@@ -187,5 +192,10 @@ def index_dump_into_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_dir(spark, database)}'")
     records = spread(dump_records(spark, tables_dir))
     return build_index_tables(
-        spark, records, stop_list(spark, tables_dir), f"{database}.doc_lengths", f"{database}.inverted_index"
+        spark,
+        records,
+        stop_list(spark, tables_dir),
+        f"{database}.doc_lengths",
+        f"{database}.inverted_index",
+        f"{database}.malformed_records",
     )

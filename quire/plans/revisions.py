@@ -11,7 +11,7 @@ from quire.operators import timestamps as TS
 from quire.operators.documents import analyse_text
 from quire.plans.common import spread
 from quire.plans.sql_text import fragment, with_ctes
-from quire.sources.corpus import read_table, stop_list
+from quire.sources.corpus import dump_records, read_table, stop_list
 
 
 def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +48,20 @@ def summary_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.term_frequencies(kept, ["rev_id"])
 
 
+def records_to_reindex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump records edited after their text was last touched, whose index entries are stale.
+
+    Repeated deliveries of an edit count once and edits without a readable
+    time are ignored. A record that was never touched is older than any edit.
+    """
+    edits = TS.parse_timestamps(revisions(spark, tables_dir), "stamped").where(F.col("epoch_ms").isNotNull())
+    edits = edits.select("rev_id", "record_id", "epoch_ms").dropDuplicates(["rev_id"])
+    records = dump_records(spark, tables_dir).select("record_id", "dump_file", "touched_ms")
+    newer = F.col("touched_ms").isNull() | (F.col("epoch_ms") > F.col("touched_ms"))
+    stale = edits.join(records, "record_id").where(newer).groupBy("record_id", "dump_file", "touched_ms")
+    return stale.agg(F.max("epoch_ms").alias("last_edit_ms"), F.count("*").alias("n_edits"))
+
+
 _TIMES = r"""
 times AS (
   SELECT *,
@@ -73,6 +87,13 @@ REVISION_STAMP_ERRORS_SQL = with_ctes(
     [_TIMES], "SELECT rev_id, record_id, stamped, batch_no FROM times WHERE epoch_ms IS NULL"
 )
 
+RECORDS_TO_REINDEX_SQL = with_ctes(
+    [_TIMES],
+    """SELECT d.record_id, d.dump_file, d.touched_ms, max(e.epoch_ms) AS last_edit_ms, count(DISTINCT e.rev_id) AS n_edits
+    FROM wiki_dump d JOIN times e ON e.record_id = d.record_id AND e.epoch_ms > coalesce(d.touched_ms, e.epoch_ms - 1)
+    GROUP BY ALL""",
+)
+
 SUMMARY_TERM_FREQUENCIES_SQL = with_ctes(
     [
         "texts AS (SELECT row_number() OVER () AS doc_key, rev_id AS doc_name, summary AS body FROM revision_log)",

@@ -114,3 +114,38 @@ def read_sharded_lines(spark: SparkSession, path: str) -> DataFrame:
     files = spark.createDataFrame([(n,) for n in _part_files(spark, path)], "file string")
     numbered = files.withColumn("shard", (F.row_number().over(Window.orderBy("file")) - 1).cast("int"))
     return lines.join(F.broadcast(numbered), "file").select("line", "shard")
+
+
+def load_index(spark: SparkSession, index: str, path: str) -> DataFrame:
+    """Load the text files of the index folder `index` into tables under `path`; return the postings.
+
+    Writes `postings` (term, rank, doc_name, tf), `lengths` (doc_name,
+    doc_length) and `unreadable` (part, file, line), the lines that are not
+    wholly of their part's form and give no rows. A postings line that holds
+    only a tab is skipped. A posting ends at the first `, ` after a colon and
+    digits, and its name is all before its last colon.
+    """
+    postings, lengths = read_lines(spark, f"{index}/{POSTINGS_DIR}"), read_lines(spark, f"{index}/{LENGTHS_DIR}")
+    postings = postings.where(F.col("line") != "\t")
+    is_list = F.col("line").rlike(r"^[^\t]+\t\| ") & F.col("line").rlike(r":[0-9]{1,18}, \z")
+    is_length = F.col("line").rlike(r"\t[0-9]{1,18}\z")
+
+    term = F.substring_index("line", "\t", 1)
+    entries = F.expr("substring(line, instr(line, '\t') + 3)")
+    # A line holds no line end, so one can mark the end of each posting.
+    entries = F.split(F.regexp_replace(entries, r"(:[0-9]{1,18}), ", "$1\n"), "\n")
+    rows = postings.where(is_list).select(term.alias("term"), F.posexplode(entries).alias("at", "entry"))
+    tf = F.substring_index("entry", ":", -1)
+    name = F.expr("left(entry, length(entry) - length(substring_index(entry, ':', -1)) - 1)")
+    rank = (F.col("at") + 1).cast("bigint").alias("rank")
+    rows = rows.where("entry <> ''").select("term", rank, name.alias("doc_name"), tf.cast("bigint").alias("tf"))
+    rows.write.parquet(f"{path}/postings")
+
+    length = F.substring_index("line", "\t", -1)
+    name = F.expr("left(line, length(line) - length(substring_index(line, '\t', -1)) - 1)")
+    lengths.where(is_length).select(name.alias("doc_name"), length.cast("bigint").alias("doc_length")).write.parquet(f"{path}/lengths")
+
+    bad = postings.where(~is_list).withColumn("part", F.lit(POSTINGS_DIR))
+    bad = bad.unionByName(lengths.where(~is_length).withColumn("part", F.lit(LENGTHS_DIR)))
+    bad.select("part", "file", "line").write.parquet(f"{path}/unreadable")
+    return spark.read.parquet(f"{path}/postings")

@@ -18,7 +18,8 @@ JOBS = {
         "stopword_share", "malformed_by_file", "duplicate_names", "corpus_stats", "corpus_stats_by_file",
         "format_timestamps", "term_document_frequency_by_file", "hot_terms",
     ],
-    revisions: ["parse_timestamps", "revision_times_utc", "revision_stamp_errors", "summary_term_frequencies"],
+    revisions: ["parse_timestamps", "revision_times_utc", "revision_stamp_errors", "summary_term_frequencies",
+                "records_to_reindex"],
     snippets: ["stem_text", "snippet_postings_text"],
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
