@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from quire.llm.tables import read_table
+from quire.llm.tables import broadcast_if_small, read_table, stored
 from quire.llm.text_arrays import slices
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,12 +24,12 @@ KEPT = pa.list_(pa.struct([("unit", pa.int32()), ("start", pa.int64()), ("text",
 REMOVED = pa.list_(pa.struct([("unit", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("kept_in", pa.int64())]))
 
 
-def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 5) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """Remove every unit of `docs(doc_id, text, ...)` that occurred before, keeping offsets.
 
     Units are what lies between separators (a line by default, a paragraph
-    with two newlines). Units of fewer than `min_words` words are too short to
-    tell a copy from chance and always stay. Adds `kept_units`, the rest in
+    with two newlines). Units of fewer than `min_words` words always stay; by
+    default these are only the blank ones. Adds `kept_units`, the rest in
     order as `(unit, start, text)`, and `removed`, the others as `(unit,
     start, length, kept_in)`: the unit's number from 0, its first character
     and length in the given text, and the document that keeps it. A null or
@@ -42,7 +42,8 @@ def remove_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int
     units = units.select("doc_id", "unit", plain.alias("plain")).where(F.regexp_count("plain", F.lit(WORD)) >= min_words)
     units = units.select("doc_id", "unit", F.xxhash64("plain").alias("h1"), F.xxhash64(F.lit(1), "plain").alias("h2"))
     groups = units.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
-    again = units.join(groups.where("n > 1"), ["h1", "h2"]).where(F.struct("doc_id", "unit") != F.col("first"))
+    repeated = broadcast_if_small(stored(groups.where("n > 1").drop("n"), "repeated"))  # so a very frequent unit does not gather in one task
+    again = units.join(repeated, ["h1", "h2"]).where(F.struct("doc_id", "unit") != F.col("first"))
     again = again.groupBy("doc_id").agg(F.collect_list(F.struct("unit", F.col("first.doc_id").alias("kept_in"))).alias("_again"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

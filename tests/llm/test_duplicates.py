@@ -70,12 +70,19 @@ def test_removed_bytes_equal_brute_force(docs, texts, length):
 def test_first_of_equal_lines_stays(spark):
     rows = [(1, "a b c d e\nshort\nshort"), (2, "new words are here now\nA  b c d\te"), (3, None), (4, ""), (5, "a b c d e\na b c d e")]
     got = {r.doc_id: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [u.text for u in got[1].kept_units] == ["a b c d e", "short", "short"]
+    assert [u.text for u in got[1].kept_units] == ["a b c d e", "short"]
     assert [tuple(r) for r in got[2].removed] == [(1, 23, 10, 1)]
     assert got[3].kept_units == [] and [u.text for u in got[4].kept_units] == [""]
     assert [r.start for r in got[5].removed] == [0, 10]
 
 
+def test_short_and_unspaced_lines_are_deduplicated(spark):
+    rows = [(1, "Go\n\n一二三四五六七八。"), (2, "一二三四五六七八。\n\ngo\nnew"), (3, " \n GO ")]
+    got = {r.doc_id: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [u.text for u in r.kept_units] for i, r in got.items()} == {1: ["Go", "", "一二三四五六七八。"], 2: ["", "new"], 3: [" "]}
+    assert [tuple(r) for r in got[2].removed] == [(0, 0, 9, 1), (2, 11, 2, 1)]
+
+
 def test_empty_tables(no_docs):
     assert near_duplicates(no_docs).collect() == []
     assert remove_repeats(no_docs).collect() == []
