@@ -212,13 +212,15 @@ def _later_copies(docs: DataFrame, length: int) -> DataFrame:
     return digests.join(firsts, ["h1", "h2"]).where("doc_id > copied").groupBy("doc_id").agg(F.min("copied").alias("copied"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
     """Remove what `docs(doc_id, text, ...)` repeat from documents with smaller ids.
 
     Every byte covered by a string of `length` bytes that also starts in a
     document with a smaller doc_id is removed; all strings are judged on the
     given texts. Adds `kept_bytes`, the rest of the UTF-8 text, and
     `removed`, the maximal removed spans `(start, length)` in bytes, in order.
+    With `whole_characters`, a character of which only some bytes are covered
+    stays, so the rest of a valid text is valid too.
     A null text counts as empty, a text shorter than `length` stays whole, and
     rows that repeat a doc_id with the same text are treated alike. The input
     columns are kept; an empty table gives an empty result.
@@ -242,6 +244,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             starts = starts + np.repeat(offsets[:-1], sizes)
             depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + counts + length - 1, minlength=len(data) + 1)
             gone = np.cumsum(depth[: len(data)]) > 0
+            if whole_characters and len(data):
+                leads = (data & 0xC0) != 0x80
+                leads[offsets[:-1][offsets[:-1] < len(data)]] = True
+                leads = np.flatnonzero(leads)
+                gone = np.repeat(np.logical_and.reduceat(gone, leads), np.diff(leads, append=len(data)))
             edge = gone.copy()
             edge[1:] &= ~gone[:-1]
             edge[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]

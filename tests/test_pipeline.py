@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def _docs(spark, rows):
+    return spark.createDataFrame([(i, text, "en", "a", len(text or "")) for i, text in rows], DOCS)
+
+
+def test_cuts_leave_other_characters_as_they_are(spark):
+    passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(30))
+    # Made up for the test: "é" and "ĩ" share their last byte, and the second text holds replacement characters itself.
+    docs = _docs(spark, [(1, f"first é{passage}"), (2, f"a \ufffd ĩ{passage} b \ufffd")])
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_substrings(spark, docs, "").collect()}
+    assert got == {1: (f"first é{passage}", 7 + len(passage)), 2: ("a \ufffd ĩ b \ufffd", 9)}
