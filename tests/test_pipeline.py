@@ -17,3 +17,16 @@ def test_cuts_leave_other_characters_as_they_are(spark):
     docs = _docs(spark, [(1, f"first é{passage}"), (2, f"a \ufffd ĩ{passage} b \ufffd")])
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_substrings(spark, docs, "").collect()}
     assert got == {1: (f"first é{passage}", 7 + len(passage)), 2: ("a \ufffd ĩ b \ufffd", 9)}
+
+
+def test_rows_without_id_stay_and_repeated_rows_go(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    # Made up for the test: a row delivered twice, a copy under another id, and rows without an id.
+    docs = _docs(spark, [(1, text), (1, text), (2, text), (3, None), (3, None), (None, text), (None, "other")])
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(None, "other"), (None, text), (1, text), (3, None)]
+    by_id = lambda rows: sorted(((r.doc_id, r.text) for r in rows), key=lambda r: (r[0] or 0, r[1] or ""))
+    assert by_id(single.collect()) == want
+    assert by_id(corpus_pipeline.cut_repeated_substrings(spark, single, "").collect()) == want
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mix(spark, single.where("text is not null"), ""), "")
+    assert packed.where("doc_id is null").count() == 2
