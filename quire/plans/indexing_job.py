@@ -133,9 +133,8 @@ def build_index(
         checkpoint(S.LENGTHS_DIR)
 
         if not done(S.POSTINGS_DIR):
-            tf = S.shard_by_term(P.term_frequencies_from_vectors(docs, ["doc_name"]), shards)
-            index = P.inverted_index(tf)
-            _commit(spark, output, S.POSTINGS_DIR, lambda p: S.write_postings(index, p, shards, sharded=True))
+            tf = P.term_frequencies_from_vectors(docs, ["doc_name"])
+            _commit(spark, output, S.POSTINGS_DIR, lambda p: S.write_postings(tf, p, shards))
         checkpoint(S.POSTINGS_DIR)
     finally:
         docs.unpersist()

@@ -30,5 +30,5 @@ def write_postings(spark: SparkSession, tables_dir: str, shards: int = POSTING_S
     """Write the dump's posting lines in `shards` files, then return `line, shard`."""
     tf = P.term_frequencies(analysed_dump(spark, tables_dir), ["record_id", "doc_name"])
     path = f"{fresh_dir(spark, 'postings')}/{S.POSTINGS_DIR}"
-    S.write_postings(P.inverted_index(S.shard_by_term(tf, shards)), path, shards, sharded=True)
+    S.write_postings(tf, path, shards)
     return S.read_sharded_lines(spark, path)

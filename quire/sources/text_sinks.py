@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.operators.postings import by_term, postings_line
+from quire.operators.postings import by_term
 from quire.workspace import hadoop_path
 
 LENGTHS_DIR = "DocumentFrequencies"
@@ -37,11 +37,6 @@ def length_lines(lengths: DataFrame) -> DataFrame:
     )
 
 
-def posting_lines(index: DataFrame) -> DataFrame:
-    """`term, line` with line `term<TAB>| name:tf, ...`."""
-    return index.select("term", F.concat(F.col("term"), F.lit("\t"), postings_line("postings")).alias("line"))
-
-
 def write_doc_lengths(lengths: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
     """Write `name<TAB>length` lines, sharded by name and sorted by name per shard.
 
@@ -52,35 +47,29 @@ def write_doc_lengths(lengths: DataFrame, path: str, shards: int | None = None,
     lines.select("line").write.mode(mode).text(path)
 
 
-def shard_by_term(tf: DataFrame, shards: int | None = None) -> DataFrame:
-    """Term frequencies hash-partitioned on `term`, into `shards` partitions when given.
-
-    An index aggregated from this frame keeps the partitioning (the per-term
-    aggregate needs no exchange of its own), so its partitions are already
-    the output shards and the postings cross the network once.
-    """
-    return tf.repartition(shards, "term") if shards else by_term(tf)
-
+def write_postings(tf: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
+    """Write `tf(doc_name, term, tf)` as one line per term; each term in one shard, shards sorted by term.
 
-def write_postings(
-    index: DataFrame,
-    path: str,
-    shards: int | None = None,
-    mode: str = "errorifexists",
-    sharded: bool = False,
-) -> None:
-    """Write one posting line per term; each term in one shard, shards sorted by term.
+    A line lists a term's documents by frequency, the highest first, then by
+    name. Lines are written posting by posting from sorted rows, so even a
+    term that most documents hold never has its list in memory; the rows'
+    separator is what follows each posting, and a term's first posting opens
+    its line. Therefore the last line of a file has no line end.
 
     With `shards` given, exactly that many files are written: shards that
-    received no term are written as empty files. `sharded` says that the
-    index was aggregated from `shard_by_term` output with the same `shards`,
-    so its partitions are written as they are.
+    received no term are written as empty files.
     """
-    lines = posting_lines(index)
-    lines = lines.sortWithinPartitions("term") if sharded else _sharded(lines, "term", shards)
-    lines.select("line").write.mode(mode).text(path)
+    order = [F.desc("tf"), F.asc("doc_name")]
+    parted = (tf.repartition(shards, "term") if shards else by_term(tf)).sortWithinPartitions("term", *order)
+    ranked = parted.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
+    # The lower 33 bits count the rows of a task, and a task writes one file.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    head = F.concat(F.when(opens_file, "").otherwise("\n"), "term", F.lit("\t| "))
+    posting = F.concat(F.when(F.col("rank") == 1, head).otherwise(""), "doc_name", F.lit(":"), F.col("tf").cast("string"))
+    lines = ranked.select(posting.alias("line"))
+    lines.write.mode(mode).option("lineSep", ", ").option("maxRecordsPerFile", 0).text(path)
     if shards:
-        _fill_empty_shards(lines.sparkSession, path, shards)
+        _fill_empty_shards(tf.sparkSession, path, shards)
 
 
 def _part_files(spark: SparkSession, path: str) -> list[str]:

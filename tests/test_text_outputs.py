@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quire.operators import postings as P
 from quire.plans import dump, text_outputs
+from quire.plans.common import analysed_dump
+from quire.sources import text_sinks as S
+from tests.conftest import plan_text
 
 
 def test_length_lines_round_trip(spark, tables):
@@ -26,21 +33,37 @@ def test_posting_lines_round_trip_in_eight_sorted_shards(spark, tables):
     assert len(terms) == len(set(terms))
 
 
-@pytest.mark.parametrize("sharded", [False, True])
-def test_each_shard_file_is_sorted(spark, tables, scratch, sharded):
-    from quire.operators import postings as P
-    from quire.plans.common import analysed_dump
-    from quire.sources import text_sinks as S
-
+@pytest.mark.parametrize("shards", [8, None])
+def test_each_shard_file_is_sorted(spark, tables, scratch, shards):
     tf = P.term_frequencies(analysed_dump(spark, tables), ["record_id", "doc_name"])
-    if sharded:
-        tf = S.shard_by_term(tf, 8)
     path = f"{scratch}/TermFrequencies"
-    S.write_postings(P.inverted_index(tf), path, 8, sharded=sharded)
+    S.write_postings(tf, path, shards)
     lines = S.read_lines(spark, path).withColumn("key", F.split("line", "\t")[0])
     files = lines.groupBy("file").agg(F.collect_list("key").alias("keys")).collect()
-    assert len(files) == 8
+    assert len(files) == (shards or len(files)) > 0
     for row in files:
         assert row.keys == sorted(row.keys, key=lambda k: k.encode())
     keys = [k for row in files for k in row.keys]
     assert len(keys) == len(set(keys))
+    assert len(keys) == tf.select("term").distinct().count()
+
+
+def test_lines_of_hot_repeated_and_few_terms(spark, scratch):
+    rows = [(f"n{i % 300:03d}", "hot", i % 7) for i in range(3000)] + [("b", "a", 1), ("a", "a", 1), ("z", "a", 2)]
+    path = f"{scratch}/postings"
+    S.write_postings(spark.createDataFrame(rows, "doc_name string, term string, tf long"), path, 5)
+    hot = sorted(((-tf, name) for name, term, tf in rows if term == "hot"))
+    want = {"a\t| z:2, a:1, b:1, ", "hot\t| " + "".join(f"{name}:{-tf}, " for tf, name in hot)}
+    assert {r.line for r in S.read_lines(spark, path).collect()} == want
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 5
+    S.write_postings(spark.createDataFrame([], "doc_name string, term string, tf long"), f"{scratch}/none", 3)
+    assert S.read_lines(spark, f"{scratch}/none").count() == 0
+
+
+def test_no_list_is_collected_to_write_postings(spark, tables, scratch, monkeypatch):
+    seen = []
+    write = DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, *a, **k: seen.append(plan_text(self._df)) or write(self, *a, **k))
+    text_outputs.write_postings(spark, tables)
+    assert len(seen) == 1 and "Window" in seen[0] and "collect_list" not in seen[0]
+    assert seen[0].count("Exchange hashpartitioning") == 1 and seen[0].count("Sort [") == 1
