@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from quire.llm.text_arrays import text_bytes
 
 CACHED_BYTES = 40_000_000  # of encoded pieces that a worker remembers at most, apart from those of one batch
+TOGETHER = 1000  # new pieces encoded as one text
 
 _VISIBLE = np.zeros(256, bool)  # ASCII characters that no tokenizer takes for white space or control
 _VISIBLE[0x21:0x7F] = True
@@ -43,38 +44,72 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def take_runs(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of `values` that `bounds` delimit, picked by number, and their new bounds."""
+    counts = np.diff(bounds)[which]
+    ends = np.cumsum(counts)
+    source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[which] - ends + counts, counts)
+    return values[source], np.concatenate([[0], ends])
+
+
 class PieceTokenizer:
-    """A `tokenizers` file applied to batches; strings of special tokens in a text are ordinary text."""
+    """A `tokenizers` file applied to batches, as the library applies it to each whole text.
+
+    Pieces met before are looked up a batch at a time in one array of pieces,
+    whose ids stand in another. New ones are joined by a special token, which
+    tokenizers never merge with its neighbours, and encoded together.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.largest_id = self._tokenizer.get_vocab_size() - 1
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._size = 0
-
-    def _remember(self, piece: str, ids: bytes) -> None:
-        self._known[piece] = ids
-        self._size += len(piece) + len(ids) + 150
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        """The ids of distinct pieces; those not met for a while are forgotten."""
-        if self._size > CACHED_BYTES // 2:
-            self._older, self._known, self._size = self._known, {}, 0
-        new = []
-        for piece in pieces:
-            if piece not in self._known:
-                if piece in self._older:
-                    self._remember(piece, self._older[piece])
-                else:
-                    new.append(piece)
-        for start in range(0, len(new), 2_000):
-            part = new[start : start + 2_000]
-            for piece, encoded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._remember(piece, np.array(encoded.ids, np.uint32).tobytes())
-        return [self._known[p] for p in pieces]
+        special = [(i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.normalized)]
+        self._between = max(special, default=None)
+        self._pieces = pa.array([], pa.large_string())
+        self._ids, self._bounds, self._met, self._batch = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32), 0
+
+    def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pieces and the bounds of each one's ids."""
+        ids, sizes = [], []
+        for start in range(0, len(pieces), TOGETHER):
+            part = pieces.slice(start, TOGETHER).to_pylist()
+            joined = self._between and self._between[1].join(part)
+            if joined and joined.count(self._between[1]) == len(part) - 1:
+                found = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+                ends = np.append(np.flatnonzero(found == self._between[0]), len(found))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+                ids.append(np.delete(found, ends[:-1]))
+            else:  # a text holds the special token itself
+                found = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                sizes.append([len(f) for f in found])
+                ids += found
+        return np.concatenate([*ids, np.zeros(0, np.uint32)]), np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
+
+    def _forget(self) -> None:
+        """Drop the half of the pieces that have not been met for longest."""
+        kept = np.sort(np.argsort(-self._met, kind="stable")[: len(self._met) // 2])
+        self._pieces = self._pieces.take(pa.array(kept))
+        self._ids, self._bounds = take_runs(self._ids, self._bounds, kept)
+        self._met = self._met[kept]
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For distinct pieces: the ids of all known pieces, their bounds, and each piece's place in them."""
+        if self._pieces.nbytes + self._ids.nbytes + 12 * len(self._met) > CACHED_BYTES:
+            self._forget()
+        self._batch += 1
+        places = pc.index_in(pieces, value_set=self._pieces)
+        is_new = places.is_null().to_numpy(zero_copy_only=False)
+        new = pieces.filter(pa.array(is_new))
+        ids, bounds = self._encode_new(new)
+        places = pc.fill_null(places, 0).to_numpy().astype(np.int64)
+        places[is_new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+        self._met = np.concatenate([self._met, np.zeros(len(new), np.int32)])
+        self._met[places] = self._batch
+        return self._ids, self._bounds, places
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of the texts in them."""
@@ -85,22 +120,16 @@ class PieceTokenizer:
         bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         pieces = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data))
         pieces = pc.dictionary_encode(pieces)
-        encoded = self._encode(pieces.dictionary.to_pylist())
-        piece_bounds = np.cumsum([0, *map(len, encoded)]) // 4
-        piece_ids = np.frombuffer(b"".join(encoded), np.uint32)
-
-        which = pieces.indices.to_numpy()
-        counts = np.diff(piece_bounds)[which]
-        ends = np.cumsum(counts)
+        known_ids, known_bounds, places = self._encode(pieces.dictionary)
+        found, ends = take_runs(known_ids, known_bounds, places[pieces.indices.to_numpy()])
         first = np.searchsorted(starts, offsets)
-        totals = np.concatenate([[0], ends])[first]
-        source = np.arange(totals[-1]) + np.repeat(piece_bounds[which] - (ends - counts), counts)
+        totals = ends[first]
         text_sizes = np.diff(totals)
         bounds = np.concatenate([[0], np.cumsum(text_sizes + 1)])
         ids = np.full(bounds[-1], end_id, np.uint32)
         place = np.ones(len(ids), bool)
         place[bounds[1:] - 1] = False
-        ids[place] = piece_ids[source]
+        ids[place] = found
         return ids, bounds
 
 

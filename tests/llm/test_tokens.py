@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from quire.llm import tokens
 from quire.llm.chat_format import chat_digests, format_chats, read_turns, text_part
 from quire.llm.packing import pack, plan_slots
 from quire.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -22,12 +24,19 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, texts, name):
     odd = ["".join(pick.choice(" \n\t\r.,ab'sé́　\xa0\x1c\x85Σ9_!-") for _ in range(pick.randint(0, 30))) for _ in range(3000)]
     odd += ["<|endoftext|> a<|endoftext|>.", "İi Σς. ΑΣ b", *(text for _, text, _ in texts)]
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
     ids, bounds = PieceTokenizer(tokenizer(name)).encode(pa.array(odd, pa.string()), 5)
     for text, a, b in zip(odd, bounds, bounds[1:]):
         assert ids[a:b].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 5]
 
 
+def test_forgotten_pieces_are_encoded_again(tokenizer, texts, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 2_000)
+    encoder, plain = PieceTokenizer(tokenizer("byte_bpe_50k.json")), Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    for _, text, _ in texts[:60] * 2:
+        ids, _ = encoder.encode(pa.array([text]), 0)
+        assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_elias_fano_round_trip():
     pick = np.random.default_rng(3)
     for n in (0, 1, 2, 511, 512, 513, 3000):
@@ -72,6 +81,15 @@ def test_plan_equals_best_fit_decreasing():
             assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= capacity
 
 
+def test_pieces_hold_the_documents_ids(docs, texts, tokenizer):
+    plain = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    want = set()
+    for i, text, _ in texts:
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        want |= {(i, n, at, len(ids[at : at + 100]), zlib.crc32(ids[at : at + 100].tobytes())) for n, at in enumerate(range(0, len(ids), 100))}
+    assert {tuple(r)[:5] for r in pack(docs, tokenizer("word_bpe_49k.json"), 1, 100).collect()} == want
+
+
 def test_packed_pieces_are_gapless(docs, no_docs, texts, tokenizer):
     rows = pack(docs.unionByName(docs), tokenizer("word_bpe_49k.json"), 1, 512).collect()
     sequences, pieces = defaultdict(list), defaultdict(int)
@@ -102,6 +120,15 @@ def test_chats_read_back(spark):
     assert chat_digests(turns.limit(0)).collect() == []
 
 
+def test_control_strings_across_parts(spark):
+    texts = [["a<", "|end|>b"], ["<", "", "\\", "|says|>"], ["x<", None, "<|turn|>"], ["<\\"]]  # made-up imitations of marks
+    rows = [(i, 0, "user", [("text", t, None, None) for t in parts]) for i, parts in enumerate(texts)]
+    part = "array<struct<type:string,text:string,ref:string,n_tokens:bigint>>"
+    chats = format_chats(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {part}"))
+    got = {r.conv_id: [t.text for t in r.turns] for r in chats.select("conv_id", read_turns(chats.formatted).alias("turns")).collect()}
+    assert got == {i: ["".join(t or "" for t in parts)] for i, parts in enumerate(texts)}
+
+
 def test_attachments_in_order(spark):
     parts = [("text", "see", None, None), ("image", None, "a.png", 256), ("document", None, "b.pdf", 900), ("text", "<|image|>", None, None), ("audio", None, "c.wav", None)]
     part = "array<struct<type:string,text:string,ref:string,n_tokens:bigint>>"
