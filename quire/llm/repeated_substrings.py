@@ -222,9 +222,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
     With `whole_characters`, a character of which only some bytes are covered
     stays, so the rest of a valid text is valid too.
     A null text counts as empty, a text shorter than `length` stays whole, and
-    rows that repeat a doc_id with the same text are treated alike. The input
-    columns are kept; an empty table gives an empty result.
+    rows that repeat a doc_id with the same text are treated alike. The other
+    input columns are kept; an empty table gives an empty result.
     """
+    given = {name: f"_given_{name}" for name in ("copied", "starts", "counts") if name in docs.columns}
+    docs = docs.drop("kept_bytes", "removed").withColumnsRenamed(given)
     shards = 16 * max(8, docs.rdd.getNumPartitions())
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     copies = stored(_later_copies(texts, length), "copies")
@@ -269,7 +271,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
 
     columns = found.select(*docs.columns, "starts", "counts")
     schema = StructType(list(docs.schema.fields)).add("kept_bytes", BinaryType()).add("removed", SPANS)
-    return columns.mapInArrow(cut, schema)
+    return columns.mapInArrow(cut, schema).withColumnsRenamed({own: name for name, own in given.items()})
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

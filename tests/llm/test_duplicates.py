@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +86,49 @@ def test_short_and_unspaced_lines_are_deduplicated(spark):
     assert [tuple(r) for r in got[2].removed] == [(0, 0, 9, 1), (2, 11, 2, 1)]
 
 
+def _without_repeats(texts, sentence_words):
+    """Each text with its repeated lines and long sentences cut out, by a plain pass in the order of ids."""
+    seen, rest = {}, {}
+    plain = lambda part: " ".join(part.lower().split())
+    for i, text in sorted(texts):
+        lines = []
+        for number, line in enumerate(text.split("\n")):
+            pieces = re.findall(r".+?(?:(?<=[.!?])[ \t]+|$)", line) or [line]
+            whole = seen.setdefault(plain(line), (i, number)) if plain(line) else (i, number)
+            left = ""
+            for piece in pieces:
+                long = len(pieces) > 1 and len(piece.split()) >= sentence_words
+                left += piece if not long or seen.setdefault(plain(piece), (i, number, piece)) == (i, number, piece) else ""
+            if whole == (i, number) and (left or not line):
+                lines.append(left)
+        rest[i] = "\n".join(lines)
+    return rest
+
+
+def test_repeated_sentences_are_cut_out_of_longer_lines(spark):
+    pick = random.Random(9)
+    sentence = lambda: " ".join(pick.choice("abcdefghijkl") * 3 for _ in range(pick.randint(2, 9))) + pick.choice(".!?")
+    known = [sentence() for _ in range(40)]
+    line = lambda: " ".join(dict.fromkeys(pick.choice([*known, sentence()]) for _ in range(pick.randint(0, 5))))
+    texts = [(i, "\n".join(line() for _ in range(pick.randint(1, 5)))) for i in range(150)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("removed", F.lit("given")).withColumn("kept_units", F.lit(1))
+    rows = remove_repeated_units(docs, sentence_words=5).collect()
+    assert {r.doc_id: "\n".join(u.text for u in r.kept_units) for r in rows} == _without_repeats(texts, 5)
+    assert sum(len(r.removed) for r in rows) > 100
+    for row in rows:  # what was removed and what was kept make up the whole text
+        gone = {p for s in row.removed for p in range(s.start, s.start + s.length)}
+        left = "".join(c for p, c in enumerate(row.text) if p not in gone).replace("\n", "")
+        assert left == "".join(u.text for u in row.kept_units)
+
+
+def test_columns_with_the_operators_names(spark):
+    names = ["copied", "starts", "counts", "removed", "kept_bytes"]
+    docs = spark.createDataFrame([(1, "same text " * 9), (2, "same text " * 9)], "doc_id long, text string")
+    rows = remove_repeats(docs.withColumns({name: F.lit(name) for name in names})).orderBy("doc_id").collect()
+    assert [bytes(r.kept_bytes) for r in rows] == [b"same text " * 9, b""]
+    assert all((r.copied, r.starts, r.counts) == ("copied", "starts", "counts") for r in rows)
+
+
 def test_empty_tables(no_docs):
     assert near_duplicates(no_docs).collect() == []
     assert remove_repeats(no_docs).collect() == []
