@@ -37,12 +37,20 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("long").alias("n_tokens")))
 
 
-def _visit(part: Column) -> Column:
-    """What one content part puts into the formatted text; an unknown type is read as text."""
-    shown = escape(part["text"])
-    for kind in ATTACHED:
-        shown = F.when(part["type"] == kind, f"<|{kind}|>").otherwise(shown)
-    return shown
+def _flatten(parts: Column) -> Column:
+    """The parts as one text with a placeholder for each attachment; an unknown type is read as text.
+
+    Neighbouring texts are escaped together, since a control string may begin in one and end in the next.
+    """
+    nothing = F.struct(F.lit("").alias("shown"), F.lit("").alias("text"))
+
+    def visit(state: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
+        attached = F.struct(F.concat(state["shown"], escape(state["text"]), placeholder).alias("shown"), F.lit("").alias("text"))
+        text = F.struct(state["shown"].alias("shown"), F.concat(state["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))
+        return F.when(part["type"].isin(*ATTACHED), attached).otherwise(text)
+
+    return F.aggregate(parts, nothing, visit, lambda state: F.concat(state["shown"], escape(state["text"])))
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -57,7 +65,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     part list counts as empty. Other columns are ignored; an empty table gives
     an empty result.
     """
-    content = F.array_join(F.transform(F.coalesce("parts", F.array().cast(f"array<{PART}>")), _visit), "")
+    content = _flatten(F.coalesce("parts", F.array().cast(f"array<{PART}>")))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))
     shown = turns.select("conv_id", "turn", "role", "parts", head.alias("head"), content.alias("content"))
     shown = shown.withColumn("piece", F.concat("head", "content", F.lit(END)))

@@ -40,10 +40,11 @@ class CollisionIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        squares = (self.vectors**2).sum(axis=1)
+        scaled = self.vectors / np.abs(self.vectors).max()  # so that no square is too small or too large
+        squares = (scaled**2).sum(axis=1)
         filler = np.sqrt(np.maximum(squares.max() - squares, 0))
         self._lines = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, LINES))
-        projected = (self.vectors @ self._lines[:-1] + filler[:, None] * self._lines[-1]).T
+        projected = (scaled @ self._lines[:-1] + filler[:, None] * self._lines[-1]).T
         self._sorted = np.sort(projected, axis=1)
         places = np.argsort(np.argsort(projected, axis=1, kind="stable"), axis=1)
         self._places = places.astype(np.uint16)  # of every vector in each sorted line; a block has fewer than 2**16
@@ -58,7 +59,8 @@ class CollisionIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, ids and inner products of the `k` best verified vectors, best first, ties to smaller ids."""
-        centres = (queries * (self._length / np.sqrt((queries**2).sum(axis=1)))[:, None]) @ self._lines[:-1]
+        units = queries / np.abs(queries).max(axis=1)[:, None]
+        centres = (units * (self._length / np.sqrt((units**2).sum(axis=1)))[:, None]) @ self._lines[:-1]
         wanted = min(len(self.ids), 10 * k + int(VERIFIED * len(self.ids)))
         windows, step, answers = {}, 0, []
         for number, query in enumerate(queries):

@@ -70,6 +70,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found / (60 * 20) >= 0.9
 
 
+def test_very_small_and_large_vectors_have_neighbours(spark):
+    rows = [(i, [10.0 ** (-170 if i % 2 else 150) * (i + 1), 0.0]) for i in range(8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table.where("vec_id < 2"), 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(0, 6), (0, 4), (0, 2), (1, 6), (1, 4), (1, 2)]
+
+
 def test_shares_respect_their_caps():
     assert share_out([10, 10, 10], [1, 2, 3]) == [5, 10, 15]
     assert share_out([1, 100], [3, 1]) == [3, 98]
