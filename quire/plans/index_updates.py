@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import postings as P
 from quire.plans.indexing_job import analysed_documents
@@ -43,16 +44,38 @@ def update_index(
     """
     docs = analysed_documents(written, stopwords).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        gone = docs.select("record_id").unionByName(deleted.select("record_id"))
-        fresh = {
-            "postings": P.term_frequencies_from_vectors(docs, ["record_id", "doc_name"]),
-            "lengths": docs.select("record_id", "doc_name", "doc_length"),
-        }
-        updated = [
-            spark.read.parquet(f"{index}/{part}").join(gone, "record_id", "left_anti").unionByName(rows)
-            for part, rows in fresh.items()
-        ]
-        _write(*updated, path)
+        return replace_records(spark, index, docs, deleted, path)
     finally:
         docs.unpersist()
+
+
+def replace_records(spark: SparkSession, index: str, docs: DataFrame, deleted: DataFrame, path: str) -> DataFrame:
+    """`update_index` with records analysed before: `docs(record_id, doc_name, doc_length, terms)`."""
+    gone = docs.select("record_id").unionByName(deleted.select("record_id"))
+    fresh = {
+        "postings": P.term_frequencies_from_vectors(docs, ["record_id", "doc_name"]),
+        "lengths": docs.select("record_id", "doc_name", "doc_length"),
+    }
+    updated = [
+        spark.read.parquet(f"{index}/{part}").join(gone, "record_id", "left_anti").unionByName(rows)
+        for part, rows in fresh.items()
+    ]
+    _write(*updated, path)
     return spark.read.parquet(f"{path}/postings")
+
+
+def compare_postings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The postings that differ between two indexes: `record_id, term, change, doc_name, old_tf, new_tf`.
+
+    Both hold `record_id, doc_name, term, tf`. `change` is `added` for a
+    posting of the new index alone, `removed` for one of the old, and
+    `changed` if its count or name differs; `doc_name` is the newer one.
+    Applying all rows to the old postings gives the new ones.
+    """
+    sides = [side.select("record_id", "term", F.struct("doc_name", "tf").alias(name)) for side, name in ((old, "old"), (new, "new"))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    both = sides[0].join(sides[1], ["record_id", "term"], "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return both.select(
+        "record_id", "term", change.alias("change"), F.coalesce("new.doc_name", "old.doc_name").alias("doc_name"),
+        F.col("old.tf").alias("old_tf"), F.col("new.tf").alias("new_tf"),
+    )

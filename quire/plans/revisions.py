@@ -62,7 +62,7 @@ def records_to_reindex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale.agg(F.max("epoch_ms").alias("last_edit_ms"), F.count("*").alias("n_edits"))
 
 
-_TIMES = r"""
+TIMES_CTE = r"""
 times AS (
   SELECT *,
     CASE WHEN regexp_full_match(stamped, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})')
@@ -77,18 +77,18 @@ times AS (
 
 # Reference SQL for DuckDB over the tables registered as views under their names.
 
-PARSE_TIMESTAMPS_SQL = with_ctes([_TIMES], "SELECT rev_id, stamped, epoch_ms FROM times")
+PARSE_TIMESTAMPS_SQL = with_ctes([TIMES_CTE], "SELECT rev_id, stamped, epoch_ms FROM times")
 
 REVISION_TIMES_UTC_SQL = with_ctes(
-    [_TIMES], "SELECT rev_id, stamped, strftime(epoch_ms(epoch_ms), '%Y-%m-%dT%H:%M:%SZ') AS utc_iso FROM times"
+    [TIMES_CTE], "SELECT rev_id, stamped, strftime(epoch_ms(epoch_ms), '%Y-%m-%dT%H:%M:%SZ') AS utc_iso FROM times"
 )
 
 REVISION_STAMP_ERRORS_SQL = with_ctes(
-    [_TIMES], "SELECT rev_id, record_id, stamped, batch_no FROM times WHERE epoch_ms IS NULL"
+    [TIMES_CTE], "SELECT rev_id, record_id, stamped, batch_no FROM times WHERE epoch_ms IS NULL"
 )
 
 RECORDS_TO_REINDEX_SQL = with_ctes(
-    [_TIMES],
+    [TIMES_CTE],
     """SELECT d.record_id, d.dump_file, d.touched_ms, max(e.epoch_ms) AS last_edit_ms, count(DISTINCT e.rev_id) AS n_edits
     FROM wiki_dump d JOIN times e ON e.record_id = d.record_id AND e.epoch_ms > coalesce(d.touched_ms, e.epoch_ms - 1)
     GROUP BY ALL""",

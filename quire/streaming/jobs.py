@@ -2,26 +2,35 @@
 
 Records arrive as files in a table folder (or any streaming source with the
 same columns). Each job keeps its progress in a checkpoint folder on shared
-storage: the per-record jobs append to a file sink, which commits each
-micro-batch exactly once, and the running aggregates keep their state in the
-state store and write each micro-batch's result into a folder named after
-its batch id, so a batch replayed after a failure overwrites its own output
-instead of adding to it. A restart from the same checkpoint neither loses
-nor repeats input.
+storage. A micro-batch is analysed like a table, with a stop list of any
+length, and written into a folder named after its batch id, so a batch
+replayed after a failure overwrites its own output instead of adding to it. A
+restart from the same checkpoint neither loses nor repeats input.
+
+Running counts add up: each micro-batch writes its own counts, and every few
+batches the sums so far are written as a base. A read takes the newest
+complete base and the micro-batches after it, never the whole history.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quire.functions.text import drop_stop_words
 from quire.operators import documents as D
 from quire.operators import postings as P
 from quire.operators.timestamps import parse_timestamps
-from quire.sources.corpus import read_table, stop_list
-from quire.workspace import fresh_dir, hadoop_path
+from quire.plans.dump import PARSE_DOCUMENTS_SQL
+from quire.plans.index_updates import replace_records, store_index
+from quire.plans.revisions import TIMES_CTE
+from quire.plans.sql_text import fragment, with_ctes
+from quire.sources.corpus import dump_records, read_table, stop_list
+from quire.workspace import exists, fresh_dir, hadoop_path
 
 _STATS_SCHEMA = "num_docs bigint, total_length bigint, avg_doc_length bigint"
 
@@ -45,16 +54,6 @@ def table_stream(
     return reader.parquet(source)
 
 
-def stream_lengths(records: DataFrame, stop_words: list[str]) -> DataFrame:
-    """`record_id, dump_file, doc_name, doc_length` of each arriving record.
-
-    The stop list is read once, as a bounded list applied in each row.
-    """
-    docs = D.tokenize(D.clean_text(D.parse_documents(records)))
-    kept = docs.withColumn("kept", drop_stop_words("tokens", stop_words))
-    return D.doc_lengths(kept).select("record_id", "dump_file", "doc_name", "doc_length", "kept")
-
-
 def run_append(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet folder until all available input is processed."""
     query = (
@@ -66,12 +65,8 @@ def run_append(stream: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_snapshots(stream: DataFrame, path: str, checkpoint: str, mode: str) -> None:
-    """Write each micro-batch's aggregate rows to `path/batch_id=<id>`, idempotently."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Hand each micro-batch and its id to `write` until all available input is processed."""
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write)
@@ -82,51 +77,6 @@ def run_snapshots(stream: DataFrame, path: str, checkpoint: str, mode: str) -> N
     query.awaitTermination()
 
 
-def _stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    words = D.stop_word_list(stop_list(spark, tables_dir), D.BROADCAST_STOP_WORDS)
-    if words is None:
-        raise ValueError(f"a stop list for a stream may have {D.BROADCAST_STOP_WORDS} words at most")
-    return words
-
-
-def doc_lengths_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Document lengths computed as dump records arrive, appended to a table.
-
-    Returns the table's rows once all available input has been processed.
-    """
-    work = work_dir or fresh_dir(spark, "doc-lengths-stream")
-    records = table_stream(spark, tables_dir, "wiki_dump")
-    lengths = stream_lengths(records, _stop_words(spark, tables_dir))
-    run_append(lengths.select("record_id", "doc_name", "doc_length"), f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
-
-
-def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    fs, p = hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(path)
-
-
-def corpus_stats_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Running corpus statistics, one row updated as dump records arrive.
-
-    The count and total are a streaming global aggregate kept in the state
-    store; each micro-batch writes the current row. The result is the row of
-    the latest batch, or `(0, 0, 0)` before any record has arrived.
-    """
-    work = work_dir or fresh_dir(spark, "corpus-stats-stream")
-    records = table_stream(spark, tables_dir, "wiki_dump")
-    lengths = stream_lengths(records, _stop_words(spark, tables_dir))
-    running = P.with_mean(lengths.agg(*P.stats_columns()))
-    run_snapshots(running, f"{work}/snapshots", f"{work}/checkpoint", "complete")
-    snaps = _latest_snapshot(spark, f"{work}/snapshots")
-    if snaps is None:
-        return spark.createDataFrame([(0, 0, 0)], _STATS_SCHEMA)
-    latest = snaps.orderBy(F.col("batch_id").desc()).limit(1)
-    return latest.select("num_docs", "total_length", "avg_doc_length")
-
-
 def _complete_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the `batch_id=<id>` folders under `path` whose write completed."""
     fs, p = hadoop_path(spark, path)
@@ -140,58 +90,89 @@ def _complete_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
-def current_by_key(spark: SparkSession, work: str, key: str, upto: int | None = None) -> DataFrame | None:
-    """The latest row per `key` of a keyed update stream written by `run_keyed_updates`.
+def since_base(spark: SparkSession, work: str, upto: int | None = None) -> DataFrame | None:
+    """The rows of the newest base before batch `upto` and of the changes after it, with their `batch_id`.
 
-    Reads the newest complete compacted base (at most batch `upto`) and only
-    the change folders after it, so the cost of a read is bounded by the
-    base plus the changes of at most `compact_every` batches.
+    Only these folders are read. The result is None if nothing was written.
     """
-    bases = [b for b in _complete_batches(spark, f"{work}/base") if upto is None or b <= upto]
-    base_id = bases[-1] if bases else -1
-    changes = _latest_snapshot(spark, f"{work}/changes")
-    parts = []
-    if changes is not None:
-        newer = changes.where(F.col("batch_id") > base_id)
-        if upto is not None:
-            newer = newer.where(F.col("batch_id") <= upto)
-        parts.append(newer)
-    if bases:
-        base = spark.read.parquet(f"{work}/base/batch_id={base_id}")
-        parts.append(base.withColumn("batch_id", F.lit(base_id)))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in rows.columns if c not in (key, "batch_id")]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def run_keyed_updates(stream: DataFrame, work: str, key: str, checkpoint: str, compact_every: int) -> None:
-    """Run an update-mode aggregation keyed by `key`, keeping its current table readable.
-
-    Each micro-batch writes the rows it changed to `work/changes/batch_id=<id>`;
-    every `compact_every` batches the current table is also written to
-    `work/base/batch_id=<id>`. Both writes overwrite their own folder, so a
-    replayed batch rewrites the same output.
+    bases = [b for b in _complete_batches(spark, f"{work}/base") if upto is None or b < upto]
+    changes = [b for b in _complete_batches(spark, f"{work}/changes") if b > max(bases, default=-1) and (upto is None or b <= upto)]
+    parts = [("base", bases[-1:]), ("changes", changes)]
+    read = [
+        spark.read.option("basePath", f"{work}/{part}").parquet(*[f"{work}/{part}/batch_id={b}" for b in batches])
+        for part, batches in parts
+        if batches
+    ]
+    return reduce(DataFrame.unionByName, read) if read else None
+
+
+def sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of all columns but `keys` and `batch_id`, for each key."""
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+
+
+def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest batch for each key."""
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    found = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return found.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def keep_current(
+    spark: SparkSession,
+    work: str,
+    keys: list[str],
+    change: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, list[str]], DataFrame],
+    compact_every: int,
+) -> Callable[[DataFrame, int], None]:
+    """A writer for `run_batches`: what `change` makes of a micro-batch goes to `work/changes`.
+
+    Every `compact_every` batches all rows so far are merged by `merge` into
+    a new base in `work/base`.
     """
-    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
+        change(batch).write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            current = current_by_key(spark, work, key, upto=batch_id)
-            if current is not None:
-                current.write.mode("overwrite").parquet(f"{work}/base/batch_id={batch_id}")
+            merge(since_base(spark, work, upto=batch_id), keys).write.mode("overwrite").parquet(f"{work}/base/batch_id={batch_id}")
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return write
+
+
+def doc_lengths_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Document lengths computed as dump records arrive, added to a table.
+
+    Returns the table's rows once all available input has been processed.
+    """
+    work = work_dir or fresh_dir(spark, "doc-lengths-stream")
+    stop = stop_list(spark, tables_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lengths = D.doc_lengths(D.analyse(batch, stop)).select("record_id", "doc_name", "doc_length")
+        lengths.write.mode("overwrite").parquet(f"{work}/table/batch_id={batch_id}")
+
+    run_batches(table_stream(spark, tables_dir, "wiki_dump"), write, f"{work}/checkpoint")
+    if not _complete_batches(spark, f"{work}/table"):
+        return spark.createDataFrame([], "record_id bigint, doc_name string, doc_length bigint")
+    return spark.read.parquet(f"{work}/table").drop("batch_id")
+
+
+def corpus_stats_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None, compact_every: int = 10) -> DataFrame:
+    """Running corpus statistics, one row kept up to date as dump records arrive.
+
+    The result is `(0, 0, 0)` before any record has arrived.
+    """
+    work = work_dir or fresh_dir(spark, "corpus-stats-stream")
+    stop = stop_list(spark, tables_dir)
+    count = lambda batch: D.doc_lengths(D.analyse(batch, stop)).agg(*P.stats_columns())
+    records = table_stream(spark, tables_dir, "wiki_dump")
+    run_batches(records, keep_current(spark, work, [], count, sums, compact_every), f"{work}/checkpoint")
+    rows = since_base(spark, work)
+    if rows is None:
+        return spark.createDataFrame([(0, 0, 0)], _STATS_SCHEMA)
+    return P.with_mean(sums(rows, []))
 
 
 def term_document_frequency_stream(
@@ -201,22 +182,68 @@ def term_document_frequency_stream(
     compact_every: int = 10,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per-term document and collection counts kept up to date as records arrive.
-
-    Counts are a streaming aggregation by term; each micro-batch writes the
-    terms it changed, and every `compact_every` batches a compacted table of
-    all terms, so reading the current counts never scans the whole history.
-    """
+    """Per-term document and collection counts kept up to date as records arrive."""
     work = work_dir or fresh_dir(spark, "term-frequency-stream")
+    stop = stop_list(spark, tables_dir)
+    count = lambda batch: P.term_document_frequency(P.term_frequencies(D.analyse(batch, stop), ["record_id"]))
     records = table_stream(spark, tables_dir, "wiki_dump", max_files_per_trigger=files_per_trigger)
-    lengths = stream_lengths(records, _stop_words(spark, tables_dir))
-    tf = P.term_frequencies(lengths, ["record_id"])
-    counts = P.term_document_frequency(tf)
-    run_keyed_updates(counts, work, "term", f"{work}/checkpoint", compact_every)
-    current = current_by_key(spark, work, "term")
-    if current is None:
+    run_batches(records, keep_current(spark, work, ["term"], count, sums, compact_every), f"{work}/checkpoint")
+    rows = since_base(spark, work)
+    if rows is None:
         return spark.createDataFrame([], "term string, doc_freq bigint, coll_freq bigint")
-    return current.select("term", "doc_freq", "coll_freq")
+    return sums(rows, ["term"]).select("term", "doc_freq", "coll_freq")
+
+
+def newest_edits(edits: DataFrame, records: DataFrame) -> DataFrame:
+    """For each of `records(record_id, doc_name, touched_ms)` edited since it was last touched, its latest edit.
+
+    `edits` is a stream of the edit log. Of equal times the highest rev_id
+    wins, so neither repeated nor late deliveries change the result. Edits
+    without a readable time and of unknown records are ignored.
+    """
+    timed = parse_timestamps(edits, "stamped").where("epoch_ms is not null").select("record_id", "epoch_ms", "rev_id", "summary")
+    newer = timed.join(records, "record_id").where("touched_ms is null or epoch_ms > touched_ms")
+    last = newer.groupBy("record_id", "doc_name").agg(F.max(F.struct("epoch_ms", "rev_id", "summary")).alias("last"))
+    return last.select("record_id", "doc_name", "last.summary")
+
+
+def index_edits_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    compact_every: int = 10,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep the dump's stored index up to date with edits, whose summary is the record's new text.
+
+    The index of the whole dump is stored once, in `<work_dir>/index`. Each
+    micro-batch analyses the records that got a newer text and writes their
+    length and term vector; each run ends with a new version of the index
+    (postings, lengths and statistics, see `index_updates`) in which they
+    replace the former ones. Returns its postings.
+    """
+    work = work_dir or fresh_dir(spark, "index-edits-stream")
+    records, stop = dump_records(spark, tables_dir), stop_list(spark, tables_dir)
+    if not exists(spark, f"{work}/index"):
+        attempt = f"{work}/index-{uuid.uuid4().hex[:12]}"
+        store_index(records, stop, attempt)
+        (fs, made), (_, index) = hadoop_path(spark, attempt), hadoop_path(spark, f"{work}/index")
+        if not fs.rename(made, index):
+            raise OSError(f"could not move {attempt} to {work}/index")
+
+    def analyse(batch: DataFrame) -> DataFrame:
+        docs = P.term_vectors(D.doc_lengths(D.analyse_text(batch, stop, "summary")))
+        return docs.select("record_id", "doc_name", "doc_length", "terms")
+
+    edits = table_stream(spark, tables_dir, "revision_log", max_files_per_trigger=files_per_trigger)
+    named = D.parse_documents(records).select("record_id", "doc_name", "touched_ms")
+    write = keep_current(spark, work, ["record_id"], analyse, latest, compact_every)
+    run_batches(newest_edits(edits, named), write, f"{work}/checkpoint", mode="update")
+    changed = since_base(spark, work)
+    if changed is None:
+        return spark.read.parquet(f"{work}/index/postings")
+    nothing = records.limit(0)
+    return replace_records(spark, f"{work}/index", latest(changed, ["record_id"]), nothing, f"{work}/index-{uuid.uuid4().hex[:12]}")
 
 
 def revision_epoch_stream(
@@ -234,3 +261,28 @@ def revision_epoch_stream(
     parsed = parse_timestamps(edits, "stamped").select("rev_id", "stamped", "epoch_ms")
     run_append(parsed, f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
+
+
+# Reference SQL for DuckDB over the tables: the index that all edits together lead to.
+INDEX_EDITS_STREAM_SQL = with_ctes(
+    [
+        TIMES_CTE,
+        """
+newest AS (
+  SELECT e.record_id, e.summary FROM times e JOIN wiki_dump d ON e.record_id = d.record_id AND e.epoch_ms > coalesce(d.touched_ms, e.epoch_ms - 1)
+  QUALIFY row_number() OVER (PARTITION BY e.record_id ORDER BY e.epoch_ms DESC, e.rev_id DESC) = 1
+)
+""",
+        f"""
+texts AS (
+  SELECT p.record_id AS doc_key, p.doc_name, CASE WHEN n.record_id IS NULL THEN p.body ELSE n.summary END AS body
+  FROM ({PARSE_DOCUMENTS_SQL}) p LEFT JOIN newest n ON n.record_id = p.record_id
+)
+""",
+        fragment("quire.plans", "text_analysis"),
+        "vocab AS (SELECT DISTINCT unnest(kept) AS token FROM t_kept)",
+        fragment("quire.functions", "porter_stem"),
+        fragment("quire.plans", "text_postings"),
+    ],
+    "SELECT doc_key AS record_id, doc_name, term, tf FROM t_tf",
+)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quire.plans import dump, revisions
 from quire.streaming import jobs
-from tests.conftest import as_multiset
+from tests.conftest import as_multiset, duck_over
 
 
 def _split_table(source: str, name: str, target_dir: str, parts: int) -> str:
@@ -111,3 +112,34 @@ def test_late_and_neighbouring_files(spark, small_tables, scratch):
     for name in ("wiki_dump.parquet", "wiki_dump.parquet.bak", "stop_entries.parquet"):
         pq.write_table(pq.read_table(os.path.join(small_tables, name.removesuffix(".bak"))), os.path.join(single, name))
     assert as_multiset(jobs.doc_lengths_stream(spark, single).collect()) == want
+
+
+def test_long_stop_list_in_streams(spark, small_tables, scratch):
+    """100,000 stop words, some of them of the dump, give the batch results."""
+    folder = os.path.join(scratch, "long-list")
+    os.makedirs(folder)
+    pq.write_table(pq.read_table(os.path.join(small_tables, "wiki_dump.parquet")), os.path.join(folder, "wiki_dump.parquet"))
+    words = [r.term for r in dump.term_document_frequency(spark, small_tables).limit(200).collect()]
+    words += [f"word{i}" for i in range(100_000)]
+    entries = pa.table({"list_name": ["short"] * len(words), "line_no": pa.array(range(1, len(words) + 1), pa.int32()), "word": words})
+    pq.write_table(entries, os.path.join(folder, "stop_entries.parquet"))
+    for name in ("doc_lengths", "corpus_stats", "term_document_frequency"):
+        got = as_multiset(getattr(jobs, f"{name}_stream")(spark, folder).collect())
+        assert got == as_multiset(getattr(dump, name)(spark, folder).collect())
+
+
+def test_index_follows_edits_in_any_order(spark, small_tables, scratch):
+    """Edits arrive in reverse and partly twice, over a restart."""
+    want = as_multiset(duck_over(small_tables).execute(jobs.INDEX_EDITS_STREAM_SQL).fetchall())
+    arriving, work = os.path.join(scratch, "edits"), os.path.join(scratch, "edits-work")
+    os.makedirs(os.path.join(arriving, "revision_log.parquet"))
+    for name in ("wiki_dump.parquet", "stop_entries.parquet"):
+        pq.write_table(pq.read_table(os.path.join(small_tables, name)), os.path.join(arriving, name))
+    log = pq.read_table(os.path.join(small_tables, "revision_log.parquet"))
+    log = log.take(list(range(log.num_rows))[::-1])
+    half = log.num_rows // 2
+    for i, part in enumerate([log.slice(0, half), log.slice(half - 5), log.slice(3, half)]):
+        pq.write_table(part, os.path.join(arriving, "revision_log.parquet", f"part-{i}.parquet"))
+        got = jobs.index_edits_stream(spark, arriving, work, compact_every=2)
+    assert as_multiset(got.collect()) == want
+    assert as_multiset(jobs.index_edits_stream(spark, arriving, work, compact_every=2).collect()) == want
