@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from quire.llm.mixing import mix_sources, share_out
 from quire.llm.nearest_vectors import nearest_vectors
-from quire.llm.quality_rules import count_text, judge_quality, learn_rules, rules_from_labels
+from quire.llm.quality_rules import count_text, judge_quality, learn_rules, rules_from_labels, text_statistics
 from quire.llm.toxicity import grade_toxicity, learn_severity
 
 
@@ -50,6 +51,25 @@ def test_text_counts():
     assert count_text(None) == count_text("") == (0, 0, 0, 0, 0)
 
 
+def _plain_counts(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    covered = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+    lines = (text or "").split("\n")
+    again = [i for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line) and line in lines[:i]]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(again), len(covered)
+
+
+def test_counts_match_a_plain_version(spark):
+    pick = random.Random(3)
+    texts = ["".join(pick.choice(["a", "b", "é", " ", " ", "\n", "#", "\t", "|", "a b a "]) for _ in range(pick.randint(0, 90))) for _ in range(400)]
+    texts += [None, "", "x " * 2000, texts[5], texts[5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in text_statistics(docs).collect()}
+    assert got == {i: _plain_counts(text) for i, text in enumerate(texts)}
+    assert judge_quality(docs.limit(0), []).collect() == []
+
+
 def test_nearest_vectors_match_brute_force(spark):
     pick = np.random.default_rng(8)
     vectors = pick.standard_normal((600, 24)) * pick.uniform(0.5, 2, (600, 1))
