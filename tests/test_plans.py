@@ -34,9 +34,9 @@ def test_term_frequencies_need_no_shuffle(spark, tables):
 
 
 def test_filter_on_term_finishes_promptly(spark, tables):
+    want = sum(r.term == "from" for r in dump.term_frequencies(spark, tables).select("term").collect())
     start = time.time()
-    rows = dump.term_frequencies(spark, tables).where(F.col("term") == "en").count()
-    assert rows >= 0
+    assert dump.term_frequencies(spark, tables).where(F.col("term") == "from").count() == want > 0
     assert time.time() - start < 60
 
 
