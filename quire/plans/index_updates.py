@@ -1,8 +1,12 @@
-"""A stored index kept up to date with changes, without indexing unchanged records again.
-
-An index folder holds `postings` (record_id, doc_name, term, tf), `lengths`
-(record_id, doc_name, doc_length) and `statistics`. An update reads one such
-folder and writes the next; readers of the old one are not disturbed.
+"""A stored index kept up to date with changes, without indexing or writing unchanged records again.
+
+An index folder holds the tables `postings` (record_id, doc_name, term, tf),
+`lengths` (record_id, doc_name, doc_length) and `statistics`, in numbered
+versions. A version is whole, or it holds the changed records alone and lists
+their ids in a table `changed`; a read takes every record from the newest
+version that lists it. The statistics are written last and complete a version,
+so readers never see half of one, and one that failed is passed over. Nothing
+is overwritten or removed. One job at a time may write to an index.
 """
 
 from __future__ import annotations
@@ -13,55 +17,95 @@ from pyspark.sql import functions as F
 
 from quire.operators import postings as P
 from quire.plans.indexing_job import analysed_documents
+from quire.workspace import numbered
+
+WHOLE_EVERY = 10  # updates after which the index is written whole again, so that reads stay cheap
+
+
+def _versions(spark: SparkSession, index: str) -> list[int]:
+    """The newest whole version and the updates after it."""
+    complete = numbered(spark, f"{index}/statistics", "version")
+    updates = set(numbered(spark, f"{index}/changed", "version"))
+    whole = max((v for v in complete if v not in updates), default=0)
+    return [v for v in complete if v >= whole]
+
+
+def _read(spark: SparkSession, index: str, table: str, versions: list[int]) -> DataFrame:
+    """The current rows of a table, from a whole version and the updates after it."""
+    read = lambda name, chosen: spark.read.option("basePath", f"{index}/{name}").parquet(*[f"{index}/{name}/version={v}" for v in chosen])
+    rows, (whole, *updates) = read(table, versions), versions
+    if updates:
+        newest = read("changed", updates).groupBy("record_id").agg(F.max("version").alias("newest"))
+        rows = rows.join(newest, "record_id", "left").where(F.col("version") >= F.coalesce("newest", F.lit(whole))).drop("newest")
+    return rows.drop("version")
+
+
+def _write(spark: SparkSession, index: str, tables: dict[str, DataFrame], earlier: list[int]) -> None:
+    """Add a version that builds on `earlier` ones, or a whole one if there are none."""
+    version = max(numbered(spark, f"{index}/postings", "version", complete=False), default=-1) + 1
+    for name, rows in tables.items():
+        rows.write.parquet(f"{index}/{name}/version={version}")
+    lengths = _read(spark, index, "lengths", [*earlier, version])
+    P.corpus_stats(lengths).write.parquet(f"{index}/statistics/version={version}")
+
+
+def _tables(docs: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "postings": P.term_frequencies_from_vectors(docs, ["record_id", "doc_name"]),
+        "lengths": docs.select("record_id", "doc_name", "doc_length"),
+    }
 
 
-def _write(postings: DataFrame, lengths: DataFrame, path: str) -> None:
-    spark = postings.sparkSession
-    postings.write.parquet(f"{path}/postings")
-    lengths.write.parquet(f"{path}/lengths")
-    P.corpus_stats(spark.read.parquet(f"{path}/lengths")).write.parquet(f"{path}/statistics")
+def is_stored(spark: SparkSession, index: str) -> bool:
+    """Whether the folder `index` holds a complete index."""
+    return bool(_versions(spark, index))
 
 
-def store_index(records: DataFrame, stopwords: DataFrame, path: str) -> None:
-    """Index `records(record_id, dump_file, value)` into the new folder `path`."""
+def read_index(spark: SparkSession, index: str, table: str = "postings") -> DataFrame:
+    """The current `postings`, `lengths` or `statistics` of a stored index."""
+    versions = _versions(spark, index)
+    return _read(spark, index, table, versions[-1:] if table == "statistics" else versions)
+
+
+def store_index(records: DataFrame, stopwords: DataFrame, index: str) -> None:
+    """Index `records(record_id, dump_file, value)` into the folder `index`."""
     docs = analysed_documents(records, stopwords).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        postings = P.term_frequencies_from_vectors(docs, ["record_id", "doc_name"])
-        _write(postings, docs.select("record_id", "doc_name", "doc_length"), path)
+        _write(records.sparkSession, index, _tables(docs), [])
     finally:
         docs.unpersist()
 
 
-def update_index(
-    spark: SparkSession, index: str, written: DataFrame, deleted: DataFrame, stopwords: DataFrame, path: str
-) -> DataFrame:
-    """Apply changes to the index in folder `index`, write the result to `path` and return its postings.
+def update_index(spark: SparkSession, index: str, written: DataFrame, deleted: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Apply changes to the index in the folder `index` and return its current postings.
 
     `written` holds the added and changed records, the only ones whose text is
-    analysed; `deleted` holds the `record_id` of deleted ones. All entries of
-    these ids are dropped from the old index before the new ones are added,
-    so applying the same changes again alters nothing.
+    analysed; `deleted` holds the `record_id` of deleted ones. All former
+    entries of these ids are void, so applying the same changes again alters
+    nothing.
     """
-    docs = analysed_documents(written, stopwords).persist(StorageLevel.MEMORY_AND_DISK)
+    return replace_records(spark, index, analysed_documents(written, stopwords), deleted)
+
+
+def replace_records(
+    spark: SparkSession, index: str, docs: DataFrame, deleted: DataFrame | None = None, whole_every: int = WHOLE_EVERY
+) -> DataFrame:
+    """`update_index` with records analysed before: `docs(record_id, doc_name, doc_length, terms)`.
+
+    Only they are written, and every `whole_every` updates the whole index.
+    The statistics take one pass over the lengths.
+    """
+    versions = _versions(spark, index)
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return replace_records(spark, index, docs, deleted, path)
+        changed = docs.select("record_id")
+        changed = changed if deleted is None else changed.unionByName(deleted.select("record_id"))
+        _write(spark, index, _tables(docs) | {"changed": changed.distinct()}, versions)
     finally:
         docs.unpersist()
-
-
-def replace_records(spark: SparkSession, index: str, docs: DataFrame, deleted: DataFrame, path: str) -> DataFrame:
-    """`update_index` with records analysed before: `docs(record_id, doc_name, doc_length, terms)`."""
-    gone = docs.select("record_id").unionByName(deleted.select("record_id"))
-    fresh = {
-        "postings": P.term_frequencies_from_vectors(docs, ["record_id", "doc_name"]),
-        "lengths": docs.select("record_id", "doc_name", "doc_length"),
-    }
-    updated = [
-        spark.read.parquet(f"{index}/{part}").join(gone, "record_id", "left_anti").unionByName(rows)
-        for part, rows in fresh.items()
-    ]
-    _write(*updated, path)
-    return spark.read.parquet(f"{path}/postings")
+    if len(versions) >= whole_every:
+        _write(spark, index, {name: read_index(spark, index, name) for name in ("postings", "lengths")}, [])
+    return read_index(spark, index)
 
 
 def compare_postings(old: DataFrame, new: DataFrame) -> DataFrame:

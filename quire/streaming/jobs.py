@@ -14,7 +14,6 @@ complete base and the micro-batches after it, never the whole history.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -26,11 +25,11 @@ from quire.operators import documents as D
 from quire.operators import postings as P
 from quire.operators.timestamps import parse_timestamps
 from quire.plans.dump import PARSE_DOCUMENTS_SQL
-from quire.plans.index_updates import replace_records, store_index
+from quire.plans.index_updates import is_stored, read_index, replace_records, store_index
 from quire.plans.revisions import TIMES_CTE
 from quire.plans.sql_text import fragment, with_ctes
 from quire.sources.corpus import dump_records, read_table, stop_list
-from quire.workspace import exists, fresh_dir, hadoop_path
+from quire.workspace import fresh_dir, hadoop_path, numbered
 
 _STATS_SCHEMA = "num_docs bigint, total_length bigint, avg_doc_length bigint"
 
@@ -77,26 +76,13 @@ def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], chec
     query.awaitTermination()
 
 
-def _complete_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the `batch_id=<id>` folders under `path` whose write completed."""
-    fs, p = hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def since_base(spark: SparkSession, work: str, upto: int | None = None) -> DataFrame | None:
     """The rows of the newest base before batch `upto` and of the changes after it, with their `batch_id`.
 
     Only these folders are read. The result is None if nothing was written.
     """
-    bases = [b for b in _complete_batches(spark, f"{work}/base") if upto is None or b < upto]
-    changes = [b for b in _complete_batches(spark, f"{work}/changes") if b > max(bases, default=-1) and (upto is None or b <= upto)]
+    bases = [b for b in numbered(spark, f"{work}/base", "batch_id") if upto is None or b < upto]
+    changes = [b for b in numbered(spark, f"{work}/changes", "batch_id") if b > max(bases, default=-1) and (upto is None or b <= upto)]
     parts = [("base", bases[-1:]), ("changes", changes)]
     read = [
         spark.read.option("basePath", f"{work}/{part}").parquet(*[f"{work}/{part}/batch_id={b}" for b in batches])
@@ -112,31 +98,23 @@ def sums(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
 
 
-def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for each key."""
-    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
-    found = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return found.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def keep_current(
     spark: SparkSession,
     work: str,
     keys: list[str],
     change: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, list[str]], DataFrame],
     compact_every: int,
 ) -> Callable[[DataFrame, int], None]:
     """A writer for `run_batches`: what `change` makes of a micro-batch goes to `work/changes`.
 
-    Every `compact_every` batches all rows so far are merged by `merge` into
+    Every `compact_every` batches the sums of all rows so far become
     a new base in `work/base`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         change(batch).write.mode("overwrite").parquet(f"{work}/changes/batch_id={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            merge(since_base(spark, work, upto=batch_id), keys).write.mode("overwrite").parquet(f"{work}/base/batch_id={batch_id}")
+            sums(since_base(spark, work, upto=batch_id), keys).write.mode("overwrite").parquet(f"{work}/base/batch_id={batch_id}")
 
     return write
 
@@ -154,7 +132,7 @@ def doc_lengths_stream(spark: SparkSession, tables_dir: str, work_dir: str | Non
         lengths.write.mode("overwrite").parquet(f"{work}/table/batch_id={batch_id}")
 
     run_batches(table_stream(spark, tables_dir, "wiki_dump"), write, f"{work}/checkpoint")
-    if not _complete_batches(spark, f"{work}/table"):
+    if not numbered(spark, f"{work}/table", "batch_id"):
         return spark.createDataFrame([], "record_id bigint, doc_name string, doc_length bigint")
     return spark.read.parquet(f"{work}/table").drop("batch_id")
 
@@ -168,7 +146,7 @@ def corpus_stats_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     stop = stop_list(spark, tables_dir)
     count = lambda batch: D.doc_lengths(D.analyse(batch, stop)).agg(*P.stats_columns())
     records = table_stream(spark, tables_dir, "wiki_dump")
-    run_batches(records, keep_current(spark, work, [], count, sums, compact_every), f"{work}/checkpoint")
+    run_batches(records, keep_current(spark, work, [], count, compact_every), f"{work}/checkpoint")
     rows = since_base(spark, work)
     if rows is None:
         return spark.createDataFrame([(0, 0, 0)], _STATS_SCHEMA)
@@ -187,7 +165,7 @@ def term_document_frequency_stream(
     stop = stop_list(spark, tables_dir)
     count = lambda batch: P.term_document_frequency(P.term_frequencies(D.analyse(batch, stop), ["record_id"]))
     records = table_stream(spark, tables_dir, "wiki_dump", max_files_per_trigger=files_per_trigger)
-    run_batches(records, keep_current(spark, work, ["term"], count, sums, compact_every), f"{work}/checkpoint")
+    run_batches(records, keep_current(spark, work, ["term"], count, compact_every), f"{work}/checkpoint")
     rows = since_base(spark, work)
     if rows is None:
         return spark.createDataFrame([], "term string, doc_freq bigint, coll_freq bigint")
@@ -217,33 +195,23 @@ def index_edits_stream(
     """Keep the dump's stored index up to date with edits, whose summary is the record's new text.
 
     The index of the whole dump is stored once, in `<work_dir>/index`. Each
-    micro-batch analyses the records that got a newer text and writes their
-    length and term vector; each run ends with a new version of the index
-    (postings, lengths and statistics, see `index_updates`) in which they
-    replace the former ones. Returns its postings.
+    micro-batch analyses the records that got a newer text and adds them to
+    the index as an update (see `index_updates`), which a replayed batch
+    repeats without effect; every `compact_every` updates the index is written
+    whole. Returns its postings.
     """
     work = work_dir or fresh_dir(spark, "index-edits-stream")
-    records, stop = dump_records(spark, tables_dir), stop_list(spark, tables_dir)
-    if not exists(spark, f"{work}/index"):
-        attempt = f"{work}/index-{uuid.uuid4().hex[:12]}"
-        store_index(records, stop, attempt)
-        (fs, made), (_, index) = hadoop_path(spark, attempt), hadoop_path(spark, f"{work}/index")
-        if not fs.rename(made, index):
-            raise OSError(f"could not move {attempt} to {work}/index")
-
-    def analyse(batch: DataFrame) -> DataFrame:
-        docs = P.term_vectors(D.doc_lengths(D.analyse_text(batch, stop, "summary")))
-        return docs.select("record_id", "doc_name", "doc_length", "terms")
+    records, stop, index = dump_records(spark, tables_dir), stop_list(spark, tables_dir), f"{work}/index"
+    if not is_stored(spark, index):
+        store_index(records, stop, index)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_records(spark, index, P.term_vectors(D.doc_lengths(D.analyse_text(batch, stop, "summary"))), whole_every=compact_every)
 
     edits = table_stream(spark, tables_dir, "revision_log", max_files_per_trigger=files_per_trigger)
     named = D.parse_documents(records).select("record_id", "doc_name", "touched_ms")
-    write = keep_current(spark, work, ["record_id"], analyse, latest, compact_every)
     run_batches(newest_edits(edits, named), write, f"{work}/checkpoint", mode="update")
-    changed = since_base(spark, work)
-    if changed is None:
-        return spark.read.parquet(f"{work}/index/postings")
-    nothing = records.limit(0)
-    return replace_records(spark, f"{work}/index", latest(changed, ["record_id"]), nothing, f"{work}/index-{uuid.uuid4().hex[:12]}")
+    return read_index(spark, index)
 
 
 def revision_epoch_stream(

@@ -49,6 +49,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def numbered(spark: SparkSession, path: str, key: str, complete: bool = True) -> list[int]:
+    """The numbers of the `<key>=<number>` folders under `path` in order, by default only of those whose write completed."""
+    fs, p = hadoop_path(spark, path)
+    found = []
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        name = status.getPath().getName()
+        if name.startswith(f"{key}=") and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the session's shared folder and read back, which cuts its lineage."""
     path = fresh_dir(df.sparkSession, name)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from quire.plans.index_updates import store_index, update_index
+from quire.plans.index_updates import read_index, replace_records, store_index, update_index
 from quire.plans.indexing_job import build_index, build_index_tables
 from quire.sources.text_sinks import load_index
 
@@ -20,14 +20,34 @@ def rows(df) -> list[tuple]:
 def test_update_replaces_only_changed_records(spark, scratch):
     stop = spark.createDataFrame([("the",)], "word string")
     old = [(1, "f", "A]]the cat cat"), (2, "f", "A]]dog"), (3, "f", "B]]cow")]
-    store_index(spark.createDataFrame(old, RECORD), stop, f"{scratch}/old")
+    index = f"{scratch}/index"
+    store_index(spark.createDataFrame(old, RECORD), stop, index)
     written = spark.createDataFrame([(2, "f", "C]]hen"), (4, "f", "D]]")], RECORD)
     deleted = spark.createDataFrame([(3,)], "record_id long")
-    want = [(1, "a", "cat", 2), (2, "c", "hen", 1)]
-    assert rows(update_index(spark, f"{scratch}/old", written, deleted, stop, f"{scratch}/new")) == want
-    assert rows(update_index(spark, f"{scratch}/new", written, deleted, stop, f"{scratch}/again")) == want
-    assert rows(spark.read.parquet(f"{scratch}/again/lengths")) == [(1, "a", 2), (2, "c", 1), (4, "d", 0)]
-    assert rows(spark.read.parquet(f"{scratch}/again/statistics")) == [(3, 3, 1)]
+    for version in (1, 2):
+        assert rows(update_index(spark, index, written, deleted, stop)) == [(1, "a", "cat", 2), (2, "c", "hen", 1)]
+        assert rows(read_index(spark, index, "lengths")) == [(1, "a", 2), (2, "c", 1), (4, "d", 0)]
+        assert rows(read_index(spark, index, "statistics")) == [(3, 3, 1)]
+        assert rows(spark.read.parquet(f"{index}/postings/version={version}")) == [(2, "c", "hen", 1)]
+
+
+def test_updates_pass_over_failed_versions_and_are_merged_in_time(spark, scratch):
+    stop, index = spark.createDataFrame([], "word string"), f"{scratch}/index"
+    store_index(spark.createDataFrame([(i, "f", f"N{i}]]cat") for i in range(4)], RECORD), stop, index)
+    nothing = spark.createDataFrame([], "record_id long")
+    want = {i: (i, f"n{i}", "cat", 1) for i in range(4)}
+    vector = "record_id long, doc_name string, doc_length long, terms array<struct<term: string, tf: long>>"
+    for step in range(1, 8):
+        if step == 2:  # made up: an update that stopped before its statistics were written
+            for table in ("postings", "lengths", "changed"):
+                read_index(spark, index, "lengths").write.parquet(f"{index}/{table}/version=2")
+        row = (step % 5, f"new{step}", step, [("dog", step)])
+        got = replace_records(spark, index, spark.createDataFrame([row], vector), nothing, whole_every=3)
+        want[step % 5] = (step % 5, f"new{step}", "dog", step)
+        assert rows(got) == sorted(want.values())
+    whole = [v for v in os.listdir(f"{index}/postings") if not os.path.exists(f"{index}/changed/{v}")]
+    assert sorted(whole) == ["version=0", "version=5", "version=9"]
+    assert rows(read_index(spark, index, "statistics").select("num_docs")) == [(5,)]
 
 
 def test_load_index_reads_odd_names_and_reports_broken_lines(spark, scratch):
