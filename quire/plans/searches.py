@@ -7,6 +7,8 @@ work does not grow with the square of the records that hold it.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,26 +21,68 @@ from quire.sources.corpus import stop_list
 from quire.workspace import stored
 
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # the usual BM25 parameters k1 and b
-HEAD = 32  # best postings of each term that are scored first
-LEVELS = 64  # of equal width that a term's weights are divided into
+HEAD = 32  # records that a search has found, at least, before it asks whether its other terms can add better ones
+LISTED = 32_768  # records in a block that is searched as a whole
+SEARCHING = 65_536  # searches that go through a block together
 _ROUNDED = 2e-6  # scores this close may be equal once rounded
 
 
 def posting_weights(docs: DataFrame) -> DataFrame:
-    """The index for ranked searches: `term, record_id, weight, level` of analysed `docs(record_id, kept, doc_length)`.
+    """The index for ranked searches: `term, record_id, weight` of analysed `docs(record_id, kept, doc_length)`.
 
     `weight` is the part of the BM25 score that does not depend on the term's
-    rarity, from 0 to 1 + `SATURATION`, and `level` its place in that range.
+    rarity, from 0 to 1 + `SATURATION`.
     """
     mean = docs.agg(F.avg("doc_length")).scalar()
     relative = (1 - LENGTH_SHARE) + LENGTH_SHARE * F.col("doc_length") / mean
     weight = F.col("tf") * (1 + SATURATION) / (F.col("tf") + SATURATION * relative)
-    weights = term_frequencies(docs, ["record_id", "doc_length"]).select("term", "record_id", weight.alias("weight"))
-    return weights.withColumn("level", _level(F.col("weight")))
+    return term_frequencies(docs, ["record_id", "doc_length"]).select("term", "record_id", weight.alias("weight"))
 
 
-def _level(weight):
-    return F.greatest(F.least(F.floor(weight * LEVELS / (1 + SATURATION)), F.lit(LEVELS - 1)), F.lit(0)).cast("int")
+def best_of_block(postings: pa.Table, searches: pa.Table, k: int) -> pa.Table:
+    """The `k` best records of a block for each search: `search, record_id, score`.
+
+    `postings(term, record_id, part)` holds what each term adds to the score of
+    the block's records, `searches(search, terms)` the terms of each search.
+
+    A search adds up its terms' lists, those with the highest parts first. Once
+    the lists left cannot lift a new record among the `k` best, they are only
+    looked up for the records found so far.
+    """
+    records, column = np.unique(postings["record_id"].to_numpy(), return_inverse=True)
+    terms, parts = postings["term"].to_numpy(), postings["part"].to_numpy()
+    order = np.lexsort((column, terms))
+    column, parts = column[order], parts[order]
+    terms, starts = np.unique(terms[order], return_index=True)
+    ends = np.append(starts[1:], len(column))
+    highest = np.maximum.reduceat(parts, starts) if len(terms) else parts
+    scores, hits = np.zeros(len(records)), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    asked = searches["terms"].combine_chunks()
+    bounds, asked = asked.offsets.to_numpy(), asked.values.to_numpy()
+    places = np.searchsorted(terms, asked)
+    known = np.append(terms, 0)[places] == asked if len(terms) else np.zeros(len(asked), bool)
+    for search, begin, end in zip(searches["search"].to_numpy(), bounds, bounds[1:]):
+        lists = places[begin:end][known[begin:end]]
+        lists = lists[np.argsort(-highest[lists], kind="stable")]
+        left = np.cumsum(highest[lists][::-1])[::-1]
+        found, complete = np.zeros(0, np.int64), False
+        for place, most in zip(lists, left):
+            listed, added = column[starts[place] : ends[place]], parts[starts[place] : ends[place]]
+            if not complete and len(found) >= max(HEAD, k):
+                complete = most < np.partition(scores[found], -k)[-k] - _ROUNDED
+            if complete and len(found) < len(listed):
+                at = np.minimum(np.searchsorted(listed, found), len(listed) - 1)
+                scores[found] += np.where(listed[at] == found, added[at], 0)
+            else:
+                new = listed[scores[listed] == 0]
+                scores[listed] += added
+                found = np.concatenate([found, new])
+        rounded = np.round(scores[found], 6)
+        scores[found] = 0
+        best = np.flatnonzero(rounded >= np.partition(rounded, -k)[-k]) if len(found) > k else np.arange(len(found))
+        best = best[np.lexsort((found[best], -rounded[best]))[:k]]
+        hits.append((np.full(len(best), search), records[found[best]], rounded[best]))
+    return pa.table([np.concatenate(values) for values in zip(*hits)], ["search", "record_id", "score"])
 
 
 def best_matches(weights: DataFrame, texts: DataFrame, n_records: int, k: int = 10) -> DataFrame:
@@ -48,43 +92,29 @@ def best_matches(weights: DataFrame, texts: DataFrame, n_records: int, k: int =
     terms of a text. Scores are rounded to 6 decimals, ties go to the smaller
     record_id.
 
-    First the best postings of each term are scored in full, which gives every
-    search a score that its `k`-th hit reaches at least. Other records are
-    scored only if their postings' levels let them reach that too; for
-    frequent terms that is a small part of the list.
+    Records are dealt into blocks of bounded size. Every search goes through
+    each block and adds up its scores there, so that only its `k` best records
+    of a block are shuffled, however many hold its terms.
     """
     texts = texts.withColumn("bag", F.array_join("terms", " "))
-    bags = stored(texts.select("bag", "terms").distinct().select("bag", F.explode("terms").alias("term")), "searches")
-    order = Window.partitionBy("term").orderBy(F.desc("weight"), "record_id")
-    asked = weights.join(bags.select("term").distinct(), "term", "left_semi")
-    heads = stored(asked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HEAD), "heads")
+    bags = stored(texts.select("bag", "terms").distinct().withColumn("search", F.monotonically_increasing_id()), "searches")
     rarity = F.log(1 + (n_records - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    terms = asked.groupBy("term").agg(F.count("*").alias("n")).select("term", rarity.alias("rarity"))
-    # What a posting outside the head can add to a score at most: nothing, if the head is the whole list.
-    rest = heads.where(F.col("place") == HEAD).select("term", F.col("weight").alias("rest"))
-    bags = stored(bags.join(terms.join(rest, "term", "left"), "term").withColumn("most", F.coalesce(F.col("rarity") * F.col("rest"), F.lit(0.0))), "searched-terms")
-
-    def score(found: DataFrame, name: str) -> DataFrame:
-        parts = found.distinct().join(bags.select("bag", "term", "rarity"), "bag").join(weights, ["record_id", "term"])
-        return stored(parts.groupBy("bag", "record_id").agg(F.sum(F.col("rarity") * F.col("weight")).alias("score")), name)
-
-    first = score(bags.select("bag", "term").join(heads, "term").select("bag", "record_id"), "first-hits")
-    ranked = first.withColumn("place", F.row_number().over(Window.partitionBy("bag").orderBy(F.desc("score"))))
-    reached = ranked.where(F.col("place") == k).select("bag", (F.col("score") - _ROUNDED).alias("reached"))
-
-    # Terms whose postings cannot reach it even together need no look; a record must hold one of the others.
-    together = Window.partitionBy("bag").orderBy("most", "term")
-    needed = bags.join(reached, "bag", "left").withColumn("reached", F.coalesce("reached", F.lit(0.0)))
-    needed = needed.withColumn("so_far", F.sum("most").over(together)).withColumn("all", F.sum("most").over(Window.partitionBy("bag")))
-    least = (F.col("reached") - F.col("all") + F.col("most")) / F.col("rarity")
-    needed = needed.where((F.col("most") > 0) & (F.col("so_far") >= F.col("reached"))).withColumn("least", least - 1e-9)
-    needed = needed.where(F.col("least") <= F.col("rest")).select("bag", "term", "least", F.explode(F.sequence(_level(F.col("least")), _level(F.col("rest")))).alias("level"))
-    others = needed.join(weights, ["term", "level"]).where(F.col("weight") >= F.col("least")).select("bag", "record_id")
-    second = score(others.join(first, ["bag", "record_id"], "left_anti"), "other-hits")
-
-    hits = first.unionByName(second).withColumn("score", F.round("score", 6))
-    hits = hits.withColumn("rank", F.row_number().over(Window.partitionBy("bag").orderBy(F.desc("score"), "record_id")))
-    return texts.select("query", "bag").join(hits.where(F.col("rank") <= k), "bag").select("query", "rank", "record_id", "score")
+    asked = bags.select(F.explode("terms").alias("term")).distinct()
+    terms = weights.groupBy("term").agg(F.count("*").alias("n")).join(asked, "term").select("term", rarity.alias("rarity"))
+
+    n_blocks, n_shares = -(-n_records // LISTED) or 1, -(-bags.count() // SEARCHING) or 1
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    share = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    postings = weights.join(terms, "term").select(
+        share("record_id", n_blocks).alias("block"), every(n_shares).alias("share"),
+        F.xxhash64("term").alias("term"), "record_id", (F.col("rarity") * F.col("weight")).alias("part"),
+    )
+    searches = bags.select(every(n_blocks).alias("block"), share("search", n_shares).alias("share"), "search", F.transform("terms", lambda t: F.xxhash64(t)).alias("terms"))
+    blocks = postings.groupBy("block", "share").cogroup(searches.groupBy("block", "share"))
+    hits = blocks.applyInArrow(lambda a, b: best_of_block(a, b, k), "search long, record_id long, score double")
+    hits = hits.withColumn("rank", F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "record_id")))
+    hits = hits.where(F.col("rank") <= k).join(bags.select("search", "bag"), "search")
+    return texts.select("query", "bag").join(hits, "bag").select("query", "rank", "record_id", "score")
 
 
 def token_positions(docs: DataFrame) -> DataFrame:

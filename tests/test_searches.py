@@ -41,6 +41,24 @@ def test_frequent_terms_find_the_best_of_many_records(spark, monkeypatch):
     assert as_multiset(got) == as_multiset(want)
 
 
+def test_long_searches_keep_only_their_best_records(spark, monkeypatch):
+    terms = [f"t{i}" for i in range(40)]
+    docs = [(i, [t for j, t in enumerate(terms) if (i * 7 + j * j) % 3], 27) for i in range(2000)]
+    weights = searches.stored(searches.posting_weights(spark.createDataFrame(docs, "record_id long, kept array<string>, doc_length long")), "weights")
+    kept, store = [], searches.stored
+    monkeypatch.setattr(searches, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    texts = spark.createDataFrame([(str(n), terms[n:]) for n in range(5)], "query string, terms array<string>")
+    assert searches.best_matches(weights, texts, 2000).count() == 50
+    assert sum(df.count() for df in kept) < 2000
+
+
+def test_blocks_and_shares_give_the_same_matches(spark, small_tables, monkeypatch):
+    whole = as_multiset(searches.search_index(spark, small_tables).collect())
+    monkeypatch.setattr(searches, "LISTED", 20)
+    monkeypatch.setattr(searches, "SEARCHING", 15)
+    assert as_multiset(searches.search_index(spark, small_tables).collect()) == whole
+
+
 def test_overlapping_phrases_count(spark):
     docs = spark.createDataFrame([(1, list("xyxyx")), (2, list("yx")), (3, []), (4, list("xxyxzyxyz"))], "record_id long, kept array<string>")
     texts = spark.createDataFrame([("a", list("xyx")), ("b", ["x"]), ("c", list("xz")), ("d", []), ("e", list("xyx")), ("f", list("zz"))], "query string, terms array<string>")
