@@ -72,7 +72,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4096 token ids.
+    """Pack all documents into sequences of 4096 token ids, returned piece by piece.
 
     A null or empty text is its end id alone; repeated rows are packed as often as they occur.
     """
@@ -90,7 +90,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to `documents` and return the packed pieces."""
+    """Apply all stages to `documents` and return the packed pieces with their token ids."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

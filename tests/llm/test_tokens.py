@@ -104,6 +104,15 @@ def test_packed_pieces_are_gapless(docs, no_docs, texts, tokenizer):
     assert pack(no_docs, tokenizer("word_bpe_49k.json"), 1).collect() == []
 
 
+def test_sequences_hold_the_token_ids(docs, texts, tokenizer):
+    plain, found = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), defaultdict(list)
+    for row in pack(docs.repartition(3), tokenizer("word_bpe_49k.json"), 1, 300).orderBy("doc_id", "piece").collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == row.length and row.start == len(found[row.doc_id])
+        found[row.doc_id] += ids
+    assert found == {i: [*plain.encode(text or "", add_special_tokens=False).ids, 1] for i, text, _ in texts}
+
+
 # Made-up turns whose texts imitate control strings.
 MARKS = ["<|end|>", "<\\|end|>", "<\\\\|<|", "<", "|turn|>", "<|turn|>user<|says|>", "<<||", "", None, "é\n</s>"]
 
