@@ -149,12 +149,12 @@ def stem_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each stop list, how many of the dump's tokens it removes.
 
-    One pass over the tokens: each token looks up the lists holding it (one
-    join with the stop entries grouped by word, broadcast when their counted
-    size is within `BROADCAST_STOP_WORDS`) and counts once toward the total
-    (a null key) and once for each of those lists. The counts aggregate
-    partially to at most one row per list per task, and the total is read
-    back from that same aggregate as a scalar subquery.
+    One pass over the tokens counts each distinct word, partially within every
+    task first. Only these counts look up the lists holding the word (one join
+    with the stop entries grouped by word, broadcast when their counted size is
+    within `BROADCAST_STOP_WORDS`) and add up toward the total (a null key) and
+    toward each of those lists. The total is read back from that same
+    aggregate as a scalar subquery.
     """
     docs = spread(dump_records(spark, tables_dir))
     tokens = D.tokenize(D.clean_text(D.parse_documents(docs))).select("tokens")
@@ -164,10 +164,12 @@ def stopword_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("lists", F.array().cast("array<string>")))
     counts = (
         tokens.select(F.explode("tokens").alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(F.broadcast(lists_by_word) if bounded else lists_by_word, "word", "left")
-        .select(F.explode(keys).alias("list_name"))
+        .select(F.explode(keys).alias("list_name"), "n")
         .groupBy("list_name")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     total = counts.where(F.col("list_name").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     lists = entries.select("list_name").distinct()

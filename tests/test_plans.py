@@ -50,3 +50,8 @@ def test_ranked_postings_shuffle_postings_once_after_the_range_split(spark, tabl
     by_term = [k for k in keys if k.startswith("term#")]
     assert len(by_term) == 1 and "_part" in by_term[0]
     assert "BroadcastHashJoin" in plan
+
+
+def test_words_are_counted_before_stop_lists_are_looked_up(spark, small_tables):
+    plan = _plan(dump.stopword_share(spark, small_tables))
+    assert re.search(r"keys=\[word#\d+\], functions=\[partial_count\(1\)\]", plan)
