@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators.postings import by_term
-from quire.workspace import hadoop_path
+from quire.workspace import hadoop_path, stored
 
 LENGTHS_DIR = "DocumentFrequencies"
 POSTINGS_DIR = "TermFrequencies"
+RUN = 1000  # postings of a term that are sorted into a given number of shards as one row
 
 
 def _sharded(df: DataFrame, key: str, shards: int | None) -> DataFrame:
@@ -47,26 +48,43 @@ def write_doc_lengths(lengths: DataFrame, path: str, shards: int | None = None,
     lines.select("line").write.mode(mode).text(path)
 
 
+def _posting_texts(tf: DataFrame) -> DataFrame:
+    """`tf(doc_name, term, tf)` by term, each posting with its text and its `rank` in the term's list."""
+    order = [F.desc("tf"), F.asc("doc_name")]
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(*order))
+    parted = by_term(tf).sortWithinPartitions("term", *order)
+    return parted.select("term", rank.alias("rank"), F.concat("doc_name", F.lit(":"), F.col("tf").cast("string")).alias("text"))
+
+
+def posting_runs(tf: DataFrame) -> DataFrame:
+    """`term, run, text`: the term's postings in their order, up to `RUN` of them joined in each row."""
+    run = F.floor((F.col("rank") - 1) / RUN).alias("run")
+    postings = F.sort_array(F.collect_list(F.struct("rank", "text")))
+    return _posting_texts(tf).groupBy("term", run).agg(F.array_join(postings["text"], ", ").alias("text"))
+
+
 def write_postings(tf: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
     """Write `tf(doc_name, term, tf)` as one line per term; each term in one shard, shards sorted by term.
 
     A line lists a term's documents by frequency, the highest first, then by
-    name. Lines are written posting by posting from sorted rows, so even a
+    name. Lines are written piece by piece from sorted rows, so even a
     term that most documents hold never has its list in memory; the rows'
     separator is what follows each posting, and a term's first posting opens
     its line. Therefore the last line of a file has no line end.
 
     With `shards` given, exactly that many files are written: shards that
-    received no term are written as empty files.
+    received no term are written as empty files. As few tasks then sort all
+    postings, they are first joined into runs, whose rows take far less memory.
     """
-    order = [F.desc("tf"), F.asc("doc_name")]
-    parted = (tf.repartition(shards, "term") if shards else by_term(tf)).sortWithinPartitions("term", *order)
-    ranked = parted.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
+    if shards:
+        runs = stored(posting_runs(tf), "posting-runs").repartition(shards, "term").sortWithinPartitions("term", "run")
+        pieces = runs.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy("run")))
+    else:
+        pieces = _posting_texts(tf)
     # The lower 33 bits count the rows of a task, and a task writes one file.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     head = F.concat(F.when(opens_file, "").otherwise("\n"), "term", F.lit("\t| "))
-    posting = F.concat(F.when(F.col("rank") == 1, head).otherwise(""), "doc_name", F.lit(":"), F.col("tf").cast("string"))
-    lines = ranked.select(posting.alias("line"))
+    lines = pieces.select(F.concat(F.when(F.col("rank") == 1, head).otherwise(""), "text").alias("line"))
     lines.write.mode(mode).option("lineSep", ", ").option("maxRecordsPerFile", 0).text(path)
     if shards:
         _fill_empty_shards(tf.sparkSession, path, shards)

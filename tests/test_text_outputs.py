@@ -67,3 +67,16 @@ def test_no_list_is_collected_to_write_postings(spark, tables, scratch, monkeypa
     text_outputs.write_postings(spark, tables)
     assert len(seen) == 1 and "Window" in seen[0] and "collect_list" not in seen[0]
     assert seen[0].count("Exchange hashpartitioning") == 1 and seen[0].count("Sort [") == 1
+
+
+def test_shards_are_sorted_from_runs_of_postings(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "RUN", 7)
+    rows = [(f"n{i % 30:03d}", term, i % 5) for term, n in (("a", 1), ("b", 7), ("hot", 100)) for i in range(n)]
+    sorted_rows = []
+    write = DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, *a, **k: sorted_rows.append(self._df.count()) or write(self, *a, **k))
+    S.write_postings(spark.createDataFrame(rows, "doc_name string, term string, tf long"), f"{scratch}/postings", 2)
+    assert sorted_rows == [1 + 1 + 15]
+    lists = {t: sorted((-tf, name) for name, term, tf in rows if term == t) for t in ("a", "b", "hot")}
+    want = {f"{t}\t| " + "".join(f"{name}:{-tf}, " for tf, name in entries) for t, entries in lists.items()}
+    assert {r.line for r in S.read_lines(spark, f"{scratch}/postings").collect()} == want
