@@ -17,6 +17,7 @@ from quire.workspace import hadoop_path, stored
 LENGTHS_DIR = "DocumentFrequencies"
 POSTINGS_DIR = "TermFrequencies"
 RUN = 1000  # postings of a term that are sorted into a given number of shards as one row
+SHARE = 250_000  # postings that a task joins into runs, apart from the rest of a longer list
 
 
 def _sharded(df: DataFrame, key: str, shards: int | None) -> DataFrame:
@@ -48,19 +49,24 @@ def write_doc_lengths(lengths: DataFrame, path: str, shards: int | None = None,
     lines.select("line").write.mode(mode).text(path)
 
 
-def _posting_texts(tf: DataFrame) -> DataFrame:
-    """`tf(doc_name, term, tf)` by term, each posting with its text and its `rank` in the term's list."""
+def _posting_texts(parted: DataFrame) -> DataFrame:
+    """`parted(doc_name, term, tf)`, partitioned by term: each posting with its text and its `rank` in the term's list."""
     order = [F.desc("tf"), F.asc("doc_name")]
     rank = F.row_number().over(Window.partitionBy("term").orderBy(*order))
-    parted = by_term(tf).sortWithinPartitions("term", *order)
-    return parted.select("term", rank.alias("rank"), F.concat("doc_name", F.lit(":"), F.col("tf").cast("string")).alias("text"))
+    return parted.sortWithinPartitions("term", *order).select("term", rank.alias("rank"), F.concat("doc_name", F.lit(":"), F.col("tf").cast("string")).alias("text"))
 
 
 def posting_runs(tf: DataFrame) -> DataFrame:
-    """`term, run, text`: the term's postings in their order, up to `RUN` of them joined in each row."""
+    """`term, run, text`: the term's postings in their order, up to `RUN` of them joined in each row.
+
+    The postings are stored and counted first, so that more of them make more
+    tasks, not larger ones.
+    """
+    tf = stored(tf.select("doc_name", "term", "tf"), "postings")
+    parted = tf.repartition(max(1, -(-tf.count() // SHARE)), "term")
     run = F.floor((F.col("rank") - 1) / RUN).alias("run")
     postings = F.sort_array(F.collect_list(F.struct("rank", "text")))
-    return _posting_texts(tf).groupBy("term", run).agg(F.array_join(postings["text"], ", ").alias("text"))
+    return _posting_texts(parted).groupBy("term", run).agg(F.array_join(postings["text"], ", ").alias("text"))
 
 
 def write_postings(tf: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
@@ -80,7 +86,7 @@ def write_postings(tf: DataFrame, path: str, shards: int | None = None, mode: st
         runs = stored(posting_runs(tf), "posting-runs").repartition(shards, "term").sortWithinPartitions("term", "run")
         pieces = runs.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy("run")))
     else:
-        pieces = _posting_texts(tf)
+        pieces = _posting_texts(by_term(tf))
     # The lower 33 bits count the rows of a task, and a task writes one file.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     head = F.concat(F.when(opens_file, "").otherwise("\n"), "term", F.lit("\t| "))

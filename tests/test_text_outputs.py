@@ -80,3 +80,11 @@ def test_shards_are_sorted_from_runs_of_postings(spark, scratch, monkeypatch):
     lists = {t: sorted((-tf, name) for name, term, tf in rows if term == t) for t in ("a", "b", "hot")}
     want = {f"{t}\t| " + "".join(f"{name}:{-tf}, " for tf, name in entries) for t, entries in lists.items()}
     assert {r.line for r in S.read_lines(spark, f"{scratch}/postings").collect()} == want
+
+
+def test_more_postings_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(S, "SHARE", 100)
+    tf = spark.range(5000).selectExpr("concat('n', id) AS doc_name", "concat('t', id % 1000) AS term", "id % 3 AS tf")
+    runs = S.posting_runs(tf)
+    assert runs.rdd.getNumPartitions() == 50
+    assert max(r.n for r in runs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()) < 100
