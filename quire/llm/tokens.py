@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from quire.llm.text_arrays import text_bytes
 
-CACHED_BYTES = 40_000_000  # of encoded pieces that a worker remembers at most, apart from those of one batch
+CACHED_BYTES = 10_000_000  # of encoded pieces that a worker remembers at most, apart from those of one batch; looking them up takes several times as much
 TOGETHER = 1000  # new pieces encoded as one text
 
 _VISIBLE = np.zeros(256, bool)  # ASCII characters that no tokenizer takes for white space or control

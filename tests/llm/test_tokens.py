@@ -16,6 +16,7 @@ from quire.llm.chat_format import chat_digests, format_chats, read_turns, text_p
 from quire.llm.packing import pack, plan_slots
 from quire.llm.token_files import EliasFano, read_token_files, write_token_files
 from quire.llm.tokens import PieceTokenizer
+from tests.conftest import plan_text
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -113,6 +114,12 @@ def test_sequences_hold_the_token_ids(docs, texts, tokenizer):
     assert found == {i: [*plain.encode(text or "", add_special_tokens=False).ids, 1] for i, text, _ in texts}
 
 
+def test_token_ids_do_not_pass_through_workers_to_be_placed(docs, tokenizer):
+    plan = plan_text(pack(docs, tokenizer("word_bpe_49k.json"), 1))
+    (placing,) = [line for line in plan.splitlines() if "Arrow" in line]
+    assert "place(length" in placing and "ids#" not in placing.split("place(")[1].split(")")[0]
+
+
 # Made-up turns whose texts imitate control strings.
 MARKS = ["<|end|>", "<\\|end|>", "<\\\\|<|", "<", "|turn|>", "<|turn|>user<|says|>", "<<||", "", None, "é\n</s>"]
 
