@@ -30,6 +30,41 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, texts, name):
         assert ids[a:b].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 5]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_and_marks_give_the_ids_of_whole_texts(tokenizer, name):
+    pick = random.Random(6)
+    odd = ["".join(pick.choice(" \n aBcéÀß×÷'s\u0301!?;:)\"#$%&*.,(-7") for _ in range(pick.randint(0, 60))) for _ in range(5000)]
+    plain, encoder = Tokenizer.from_file(tokenizer(name)), PieceTokenizer(tokenizer(name))
+    for part in (odd[:10], odd[10:]):
+        ids, bounds = encoder.encode(pa.array(part), 5)
+        for text, a, b in zip(part, bounds, bounds[1:]):
+            assert ids[a:b].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 5]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_and_without_separators(tokenizer, name, monkeypatch):
+    encoder, encoded = PieceTokenizer(tokenizer(name)), []
+
+    class Recording:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return real.encode_batch_fast(texts, **options)
+
+    real = encoder._tokenizer
+    monkeypatch.setattr(encoder, "_tokenizer", Recording())
+    encoder.encode(pa.array([" one twô three", " three! one? twô) one***"]), 0)
+    assert encoded[0] == " one twô three" and not any("one" in text or "three" in text for text in encoded[1:])
+
+
+def test_words_are_told_apart_despite_added_words(tokenizer, scratch):
+    changed = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    changed.add_tokens(["one"])
+    changed.save(f"{scratch}/added.json")
+    texts = [" one bone", " boneone one", " two"]
+    ids, bounds = PieceTokenizer(f"{scratch}/added.json").encode(pa.array(texts), 5)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [[*changed.encode(t, add_special_tokens=False).ids, 5] for t in texts]
+
+
 def test_forgotten_pieces_are_encoded_again(tokenizer, texts, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_BYTES", 2_000)
     encoder, plain = PieceTokenizer(tokenizer("byte_bpe_50k.json")), Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
